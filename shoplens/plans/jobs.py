@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.context import tune
 from shoplens.model import DEFAULT_AS_OF
-from shoplens.plans import customers
+from shoplens.plans import customers, sales, supply
 from shoplens.sources.store import store_report
 from shoplens.sources.tables import load_tables
 
@@ -56,3 +56,76 @@ def rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = customers.rfm_segmentation(_tables(spark, data_dir), DEFAULT_AS_OF)
     return store_report(report, "rfm_segmentation", DEFAULT_AS_OF)
+
+
+# Sales reports and their stages.
+
+def period_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.period_comparison(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def sales_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = sales.sales_dashboard(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "sales_dashboard", DEFAULT_AS_OF)
+
+
+def monthly_category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_category_revenue(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = sales.revenue_forecast(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "revenue_forecast", DEFAULT_AS_OF)
+
+
+def order_sla_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_sla_timeline(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def fulfillment_sla_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = sales.fulfillment_sla(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "fulfillment_sla", DEFAULT_AS_OF)
+
+
+# Supply reports and their stages.
+
+def sales_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.sales_velocity(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def stock_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.stock_position(_tables(spark, data_dir))
+
+
+def supplier_lead_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.supplier_lead_time(_tables(spark, data_dir))
+
+
+def reorder_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.reorder_plan(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def inventory_reorder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = supply.inventory_reorder(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "inventory_reorder", DEFAULT_AS_OF)
+
+
+def supplier_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.supplier_sales(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def supplier_stock_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.supplier_stock_health(_tables(spark, data_dir))
+
+
+def review_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.review_quality(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def supplier_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = supply.supplier_scorecard(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "supplier_scorecard", DEFAULT_AS_OF)
