@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.context import tune
 from shoplens.model import DEFAULT_AS_OF
-from shoplens.plans import customers, sales, supply
+from shoplens.plans import affinity, customers, pricing, sales, supply
 from shoplens.sources.store import store_report
 from shoplens.sources.tables import load_tables
 
@@ -129,3 +129,39 @@ def review_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = supply.supplier_scorecard(_tables(spark, data_dir), DEFAULT_AS_OF)
     return store_report(report, "supplier_scorecard", DEFAULT_AS_OF)
+
+
+# Affinity and pricing.
+
+def basket_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.basket_pairs(_tables(spark, data_dir))
+
+
+def basket_pairs_from_arrays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.basket_pairs_from_arrays(_tables(spark, data_dir))
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = affinity.product_affinity(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "product_affinity", DEFAULT_AS_OF)
+
+
+def price_change_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_change_intervals(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def before_after_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.before_after_sales(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def product_price_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.product_price_context(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def elasticity_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.elasticity_estimate(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = pricing.price_elasticity(_tables(spark, data_dir), DEFAULT_AS_OF)
+    return store_report(report, "price_elasticity", DEFAULT_AS_OF)
