@@ -8,10 +8,12 @@ is a stored report, and returns the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.context import tune
 from shoplens.model import DEFAULT_AS_OF
-from shoplens.plans import affinity, customers, pricing, sales, supply
+from shoplens.plans import affinity, customers, estimates, orders, pricing, sales, supply, usage
+from shoplens.sources import layout
 from shoplens.sources.store import store_report
 from shoplens.sources.tables import load_tables
 
@@ -165,3 +167,91 @@ def elasticity_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = pricing.price_elasticity(_tables(spark, data_dir), DEFAULT_AS_OF)
     return store_report(report, "price_elasticity", DEFAULT_AS_OF)
+
+
+# Order feed, usage log and estimates.
+
+def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.sources.feed import merge_into_current
+
+    t = _tables(spark, data_dir)
+    name = merge_into_current(t["order_headers"], "current_orders")
+    return spark.table(name)
+
+
+def latest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.latest_orders(_tables(spark, data_dir))
+
+
+def customer_total_thresholds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_total_thresholds(_tables(spark, data_dir))
+
+
+def distinct_ordering_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.distinct_ordering_customers(_tables(spark, data_dir))
+
+
+def running_customer_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.running_customer_revenue(_tables(spark, data_dir))
+
+
+def monthly_customer_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.sources.layout import write_month_partitioned
+
+    rollup = orders.monthly_customer_revenue(_tables(spark, data_dir))
+    return write_month_partitioned(rollup, "monthly_customer_revenue", "month", "customer_id")
+
+
+def heaviest_jobs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.heaviest_jobs(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def usage_cost_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.usage_cost_rollup(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers(_tables(spark, data_dir))
+
+
+def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_order_value_quantiles(_tables(spark, data_dir))
+
+
+def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_products(_tables(spark, data_dir))
+
+
+# Layouts and retention.
+
+def write_orders_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layout.write_orders_by_day(_tables(spark, data_dir)["order_headers"])
+
+
+def read_orders_date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout.write_orders_by_day(_tables(spark, data_dir)["order_headers"], "orders_by_day_for_reads")
+    return layout.read_orders_date_range(spark, "2025-01-01 00:00:00", "2025-04-01 00:00:00",
+                                         "orders_by_day_for_reads")
+
+
+def expire_old_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout.write_orders_by_day(_tables(spark, data_dir)["order_headers"], "orders_by_day_retained")
+    return layout.expire_old_orders(spark, DEFAULT_AS_OF, 730, "orders_by_day_retained")
+
+
+def partition_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout.write_orders_by_day(_tables(spark, data_dir)["order_headers"], "orders_by_day_profiled")
+    profile = layout.partition_profile(spark, "orders_by_day_profiled", "order_day")
+    return profile.select(F.lit("order_headers").alias("table_name"), "order_day", "row_count", "bytes")
+
+
+def write_products_by_id_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layout.write_products_by_id_range(_tables(spark, data_dir)["products"])
+
+
+def write_order_items_clustered_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layout.write_order_items_clustered(_tables(spark, data_dir)["order_items"])
+
+
+def low_stock_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layout.low_stock_extract(_tables(spark, data_dir)["inventory"])
