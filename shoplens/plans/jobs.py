@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplens.context import tune
 from shoplens.model import DEFAULT_AS_OF
-from shoplens.plans import affinity, customers, estimates, orders, pricing, sales, supply, usage
+from shoplens.plans import affinity, catalogue, checks, customers, estimates, orders, pricing, sales, supply, usage
 from shoplens.sources import layout
-from shoplens.sources.store import store_report
+from shoplens.sources.store import store_report, write_version
 from shoplens.sources.tables import load_tables
 
 
@@ -255,3 +255,69 @@ def write_order_items_clustered_job(spark: SparkSession, data_dir: str) -> DataF
 
 def low_stock_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.low_stock_extract(_tables(spark, data_dir)["inventory"])
+
+
+# Checks and profiles.
+
+def constraint_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.constraint_violations(_tables(spark, data_dir))
+
+
+def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_keys(_tables(spark, data_dir))
+
+
+def orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.orphan_rows(_tables(spark, data_dir))
+
+
+def derive_line_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.derive_line_totals(_tables(spark, data_dir))
+
+
+def assign_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.assign_surrogate_keys(_tables(spark, data_dir))
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators.profile import column_profile
+
+    return column_profile(_tables(spark, data_dir)["order_headers"])
+
+
+# Catalogue lookups and nested orders.
+
+def product_keyword_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.product_keyword_search(_tables(spark, data_dir))
+
+
+def product_inverted_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = catalogue.product_inverted_index(_tables(spark, data_dir))
+    table = write_version(index.orderBy("term", "product_id"), "product_inverted_index")
+    return spark.table(table)
+
+
+def products_by_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.products_by_tags(_tables(spark, data_dir))
+
+
+def products_by_json_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.products_by_json_attribute(_tables(spark, data_dir))
+
+
+def product_name_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.product_name_lookup(_tables(spark, data_dir), "nova skillet 260")
+
+
+def product_name_prefix_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.product_name_prefix_search(_tables(spark, data_dir), "Nova")
+
+
+def nest_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    nested = catalogue.nest_order_items(_tables(spark, data_dir))
+    return spark.table(write_version(nested, "nested_orders"))
+
+
+def unnest_large_quantity_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    nested = spark.table(write_version(catalogue.nest_order_items(_tables(spark, data_dir)), "nested_orders"))
+    return catalogue.unnest_large_quantity_lines(nested)
