@@ -321,3 +321,46 @@ def nest_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_large_quantity_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     nested = spark.table(write_version(catalogue.nest_order_items(_tables(spark, data_dir)), "nested_orders"))
     return catalogue.unnest_large_quantity_lines(nested)
+
+
+# Streaming over the feed folder (the feed file of ``data_dir`` is the arriving input).
+
+FEED_GLOB = "order_headers*.parquet"
+
+
+def stream_ingest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.context import scratch_path
+    from shoplens.model import schema_of
+    from shoplens.streaming.orders import ingest_orders
+
+    tune(spark)
+    work = scratch_path(spark, "stream-ingest")
+    ingest_orders(spark, data_dir, f"{work}/target", f"{work}/checkpoint", FEED_GLOB).awaitTermination()
+    return spark.read.schema(schema_of("order_headers")).parquet(f"{work}/target")
+
+
+def stream_current_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    import uuid
+
+    from shoplens.context import scratch_path
+    from shoplens.streaming.orders import read_current, stream_current_orders
+
+    tune(spark)
+    table = f"current_orders_stream_{uuid.uuid4().hex[:8]}"
+    work = scratch_path(spark, "stream-current")
+    stream_current_orders(spark, data_dir, table, work, FEED_GLOB).awaitTermination()
+    return read_current(spark, table)
+
+
+def stream_monthly_customer_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    import uuid
+
+    from shoplens.context import scratch_path
+    from shoplens.streaming.orders import read_rollup, stream_monthly_revenue
+
+    tune(spark)
+    suffix = uuid.uuid4().hex[:8]
+    work = scratch_path(spark, "stream-rollup")
+    stream_monthly_revenue(spark, data_dir, f"current_orders_{suffix}", f"monthly_revenue_{suffix}", work,
+                           file_glob=FEED_GLOB).awaitTermination()
+    return read_rollup(spark, f"monthly_revenue_{suffix}")

@@ -1,0 +1,48 @@
+"""Durable per-batch staging for idempotent micro-batch writes.
+
+A micro-batch first writes what it will apply to a staging folder named by
+its batch id and marked complete by Spark's ``_SUCCESS`` file. Applying the
+staged rows (a partition overwrite) is idempotent, so a batch replayed after
+a failure re-applies the same staged result instead of recomputing it from
+tables it may already have changed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def completed_stage(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """A completed staging folder of this batch, if an earlier attempt wrote one."""
+    fs, base = _fs(spark, f"{root}/batch={batch_id}")
+    if not fs.exists(base):
+        return None
+    for status in fs.listStatus(base):
+        attempt = status.getPath()
+        if fs.exists(attempt.suffix("/_SUCCESS")):
+            return attempt.toString()
+    return None
+
+
+def stage(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write ``df`` to a fresh attempt folder of this batch; returns its path."""
+    path = f"{root}/batch={batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def staged_or_new(spark: SparkSession, root: str, batch_id: int, build) -> DataFrame:
+    """The staged rows of this batch, computing and staging them with
+    ``build()`` only when no earlier attempt completed."""
+    path = completed_stage(spark, root, batch_id)
+    if path is None:
+        path = stage(build(), root, batch_id)
+    return spark.read.parquet(path)
