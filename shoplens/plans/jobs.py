@@ -364,3 +364,18 @@ def stream_monthly_customer_revenue_job(spark: SparkSession, data_dir: str) -> D
     stream_monthly_revenue(spark, data_dir, f"current_orders_{suffix}", f"monthly_revenue_{suffix}", work,
                            file_glob=FEED_GLOB).awaitTermination()
     return read_rollup(spark, f"monthly_revenue_{suffix}")
+
+
+# Loading, declaration and refresh.
+
+def validate_and_load_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans.loading import validate_and_load
+
+    return validate_and_load(_tables(spark, data_dir))
+
+
+def create_shop_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.sources.catalog import create_shop_tables
+
+    tune(spark)
+    return create_shop_tables(spark)
