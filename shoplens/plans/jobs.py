@@ -379,3 +379,15 @@ def create_shop_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tune(spark)
     return create_shop_tables(spark)
+
+
+def materialize_customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans.refresh import materialize_report
+
+    return materialize_report(_tables(spark, data_dir), "customer_lifetime_value", DEFAULT_AS_OF)
+
+
+def nightly_report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.plans.refresh import nightly_report_refresh
+
+    return nightly_report_refresh(_tables(spark, data_dir), DEFAULT_AS_OF)

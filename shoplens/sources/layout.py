@@ -46,7 +46,7 @@ def write_month_partitioned(df: DataFrame, name: str, month_col: str, cluster_co
 
     path = version_path(store_root(spark), name)
     laid_out.write.mode("errorifexists").partitionBy(month_col).parquet(path)
-    table = publish(spark, name, path)
+    table = publish(spark, name, path, partitioned=True)
     return spark.table(table).select(*columns)
 
 

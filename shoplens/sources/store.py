@@ -37,15 +37,21 @@ def version_path(root: str, name: str, as_of=None) -> str:
     return f"{root}/{name}{part}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, name: str, path: str) -> str:
-    """Point the catalog table ``name`` at ``path`` (creating it on first use)."""
+def publish(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> str:
+    """Register the version at ``path`` as its own table and point the view
+    ``name`` at it in one catalog step (``CREATE OR REPLACE VIEW``).
+
+    Readers that resolved the previous version keep reading its files, which
+    are left in place; new readers see the new version.
+    """
     database = ensure_database(spark)
-    qualified = f"{DATABASE}.{_quote(name)}"
-    if spark.catalog.tableExists(name, database):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    version = f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}"
+    version_table = f"{database}.{_quote(version)}"
+    spark.sql(f"CREATE TABLE {version_table} USING parquet LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {version_table} RECOVER PARTITIONS")
+    qualified = f"{database}.{_quote(name)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM {version_table}")
     return qualified
 
 
