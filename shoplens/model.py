@@ -137,6 +137,21 @@ def schema_of(table: str) -> T.StructType:
     return T._parse_datatype_string(SHOP_SCHEMAS[table])
 
 
+def column_names(table: str) -> list[str]:
+    """Column names of a shop table, read from its DDL without a Spark session."""
+    names, depth, start = [], 0, 0
+    ddl = SHOP_SCHEMAS[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
+
+
 def primary_key(table: str) -> str:
     """The first column of a table, its primary key."""
     return SHOP_SCHEMAS[table].split(" ", 1)[0]

@@ -39,8 +39,8 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
     """Association rules between active products bought together in recent
     fulfilled orders: support, confidences, lift, revenue opportunity,
     strength and suggested action."""
-    baskets = orders(t, ("order_id", "order_date", "order_status")).filter(
-        (F.col("order_date") >= ts_lit(add_months(as_of, -months))) & status_in(F.col("order_status"), FULFILLED)
+    baskets = orders(t, ("order_id", "order_status"), since=add_months(as_of, -months)).filter(
+        status_in(F.col("order_status"), FULFILLED)
     ).select("order_id")
     basket_count = baskets.agg(F.count(F.lit(1)).alias("basket_count"))
     catalogue = bounded_broadcast(

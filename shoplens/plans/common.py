@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.context import bounded_broadcast
+from shoplens.functions.dates import parse_ts, ts_lit
 from shoplens.functions.text import folded, status_in
 from shoplens.model import LOST
 from shoplens.operators.versions import current_orders, lines_of_orders
@@ -28,9 +29,28 @@ def status_filter(statuses: Iterable[str] | None) -> Column:
     return F.coalesce(status_in(F.col("order_status"), statuses), F.lit(False))
 
 
-def orders(t: Tables, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Current orders (latest version per order_id) with the given columns."""
-    return current_orders(t["order_headers"], columns)
+def orders(t: Tables, columns: Sequence[str] = ORDER_COLUMNS, since=None) -> DataFrame:
+    """Current orders (latest version per order_id) with the given columns,
+    placed at or after ``since`` when given.
+
+    When the bundle holds a stored ``current_orders`` table (one row per order,
+    for example the output of the feed merge laid out by day), it is read
+    directly; a ``order_day`` partition column then receives the date bound as
+    well, so Spark lists and reads only the partitions in range. Otherwise the
+    feed is reduced to its latest versions first and filtered after, since a
+    bound on ``order_date`` cannot be pushed below the choice of version.
+    """
+    cols = list(dict.fromkeys(columns))
+    if t.has("current_orders"):
+        df = t["current_orders"]
+        if since is not None and "order_day" in df.columns:
+            df = df.filter(F.col("order_day") >= F.lit(parse_ts(since).date()))
+        df = df.select(*dict.fromkeys([*cols, "order_date"]))
+    else:
+        df = current_orders(t["order_headers"], list(dict.fromkeys([*cols, "order_date"])))
+    if since is not None:
+        df = df.filter(F.col("order_date") >= ts_lit(since))
+    return df.select(*cols)
 
 
 def lines(t: Tables, orders_df: DataFrame, item_columns: Sequence[str]) -> DataFrame:

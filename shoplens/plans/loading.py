@@ -22,15 +22,15 @@ from shoplens.plans.checks import table_rules
 from shoplens.sources.store import write_version
 from shoplens.sources.tables import Tables
 
-# NULL replacements applied while conforming: (table, column) -> SQL literal.
+# NULL replacements applied while conforming: (table, column) -> value.
 NULL_DEFAULTS = {
-    ("order_headers", "shipping_cost"): dec("0.00"),
-    ("order_headers", "tax_amount"): dec("0.00"),
-    ("order_items", "discount"): dec("0.00"),
-    ("customers", "is_active"): F.lit(True),
-    ("suppliers", "is_active"): F.lit(True),
-    ("products", "is_active"): F.lit(True),
-    ("product_reviews", "is_verified_purchase"): F.lit(False),
+    ("order_headers", "shipping_cost"): "0.00",
+    ("order_headers", "tax_amount"): "0.00",
+    ("order_items", "discount"): "0.00",
+    ("customers", "is_active"): True,
+    ("suppliers", "is_active"): True,
+    ("products", "is_active"): True,
+    ("product_reviews", "is_verified_purchase"): False,
 }
 
 
@@ -52,7 +52,8 @@ def conform_step(df: DataFrame, table: str) -> DataFrame:
             out = out.withColumn(col, expr)
     for (tbl, col), value in NULL_DEFAULTS.items():
         if tbl == table:
-            out = out.withColumn(col, F.coalesce(F.col(col), value.cast(dict(df.dtypes)[col])))
+            fill = dec(value) if isinstance(value, str) else F.lit(value)
+            out = out.withColumn(col, F.coalesce(F.col(col), fill.cast(dict(df.dtypes)[col])))
     if table == "order_items":
         out = out.withColumn("line_total", F.coalesce(F.col("line_total"), computed_line_total().cast("decimal(12,2)")))
     return out

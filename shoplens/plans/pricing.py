@@ -60,8 +60,8 @@ def before_after_sales(t: Tables, as_of=DEFAULT_AS_OF, months: int = 12) -> Data
         F.col("new_price_date").alias("_mid"),
         shift_days(F.col("new_price_date"), F.col("days_at_old_price")).alias("_hi"),
     )
-    fulfilled = orders(t, ("order_id", "order_date", "order_status")).filter(
-        (F.col("order_date") >= ts_lit(add_months(as_of, -months))) & status_in(F.col("order_status"), FULFILLED)
+    fulfilled = orders(t, ("order_id", "order_date", "order_status"), since=add_months(as_of, -months)).filter(
+        status_in(F.col("order_status"), FULFILLED)
     )
     per_order = (
         lines(t, fulfilled, ("product_id", "quantity", "unit_price", "discount", "line_total"))
@@ -102,8 +102,8 @@ def _price_context_raw(t: Tables, as_of) -> DataFrame:
     by_category = prods.groupBy("category").agg(
         F.sum("current_price").alias("_cat_sum"), F.count("current_price").alias("_cat_n")
     )
-    recent = orders(t, ("order_id", "order_date", "order_status")).filter(
-        (F.col("order_date") >= ts_lit(add_days(as_of, -30))) & status_in(F.col("order_status"), FULFILLED)
+    recent = orders(t, ("order_id", "order_status"), since=add_days(as_of, -30)).filter(
+        status_in(F.col("order_status"), FULFILLED)
     )
     counts = lines(t, recent, ("product_id",)).groupBy("product_id").agg(F.count(F.lit(1)).alias("_recent"))
     return prods.join(F.broadcast(by_category), "category", "left").join(counts, "product_id", "left")

@@ -47,8 +47,8 @@ def _fulfilled_lines(t: Tables, since) -> DataFrame:
     """Distinct lines of current Shipped/Delivered orders placed since ``since``,
     with order and product attributes."""
     recent = orders(
-        t, ("order_id", "customer_id", "order_date", "total_amount", "order_status", "shipping_country")
-    ).filter((F.col("order_date") >= ts_lit(since)) & status_in(F.col("order_status"), FULFILLED))
+        t, ("order_id", "customer_id", "order_date", "total_amount", "order_status", "shipping_country"), since=since
+    ).filter(status_in(F.col("order_status"), FULFILLED))
     return lines(t, recent, ITEM_COLUMNS).join(
         products(t, ("product_id", "product_name", "category", "sub_category")), "product_id"
     )
@@ -278,11 +278,11 @@ FAST_SHIPPING_COUNTRIES = ("usa", "uk", "germany")
 
 
 def _timeline(t: Tables, as_of, months: int, premium_amount) -> DataFrame:
-    since = ts_lit(add_months(as_of, -months))
     o = orders(
         t,
         ("order_id", "order_date", "total_amount", "order_status", "payment_method", "shipping_country"),
-    ).filter(F.col("order_date") >= since)
+        since=add_months(as_of, -months),
+    )
     start = F.col("order_date")
     status = folded(F.col("order_status"))
     shipped_like = status.isin(*FULFILLED)

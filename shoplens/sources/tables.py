@@ -52,6 +52,10 @@ class Tables:
     def names(self) -> Iterable[str]:
         return self._frames.keys()
 
+    def has(self, name: str) -> bool:
+        """Whether a frame was supplied for ``name`` (tables on disk are not probed)."""
+        return name in self._frames
+
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Tables of ``data_dir``, each read on first use."""

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.dates import month_first_day, ts_lit
-from shoplens.model import schema_of
+from shoplens.model import SHOP_SCHEMAS, column_names, schema_of
 from shoplens.operators.versions import current_orders
 from shoplens.sources.store import DATABASE, _quote, ensure_database
 from shoplens.streaming.staging import staged_or_new
 
-ORDER_FIELDS = [f.name for f in schema_of("order_headers").fields]
+ORDER_FIELDS = column_names("order_headers")
 DEFAULT_BUCKETS = 64
 
 
@@ -66,9 +66,7 @@ def _ensure_table(spark: SparkSession, name: str, schema: str, partition_col: st
         empty.write.format("parquet").partitionBy(partition_col).saveAsTable(_table(name))
 
 
-CURRENT_SCHEMA = ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in schema_of("order_headers").fields
-) + ", bucket int"
+CURRENT_SCHEMA = SHOP_SCHEMAS["order_headers"] + ", bucket int"
 
 
 def _overwrite_partitions(rows: DataFrame, table: str) -> None:
