@@ -107,19 +107,21 @@ def global_row_number(
     """Add ``output``, the exact 1-based position of each row in the order of
     ``keys`` over the whole frame. Returns the frame and its row count.
 
-    ``keys`` must determine a total order (end with a unique column) for the
-    numbering to be deterministic.
+    The number of ranges is ``ceil(n / rows_per_range)``, so no window task
+    ever numbers more than about ``rows_per_range`` rows; a frame within that
+    bound is numbered as one range without sampling. ``keys`` must determine a
+    total order (end with a unique column) for the numbering to be
+    deterministic.
     """
-    spark = df.sparkSession
-    base = materialize(df) if checkpoint else df
-    n = base.count() if count is None else count
+    n = df.count() if count is None else count
     if n == 0:
-        return base.withColumn(output, F.lit(None).cast("bigint")), 0
-    ranges = max(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_range))
-    ranges = max(1, min(ranges, n))
+        return df.withColumn(output, F.lit(None).cast("bigint")), 0
+    ranges = max(1, math.ceil(n / rows_per_range))
     names = [k for k, _ in keys]
     bounds: list[tuple] = []
+    base = df
     if ranges > 1:
+        base = materialize(df) if checkpoint else df
         fraction = min(1.0, SAMPLES_PER_RANGE * ranges / n)
         sample = base.select(*names).sample(False, fraction, seed=20240601)
         picked = sample.orderBy(*_order_cols(keys)).collect()
@@ -132,7 +134,10 @@ def global_row_number(
                     seen.add(row)
                     bounds.append(row)
     bucketed = base.withColumn("_range", _range_of(base, keys, bounds))
-    sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
+    if bounds:
+        sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
+    else:
+        sizes = {0: n}
     offsets, running = [], 0
     for idx in range(len(bounds) + 1):
         offsets.append(running)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.context import bounded_broadcast
 from shoplens.functions.dates import add_months, ts_lit
 from shoplens.functions.numbers import dec, round_div
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators.baskets import basket_items, pairs_by_self_join, pairs_from_arrays
 from shoplens.operators.versions import distinct_lines
-from shoplens.plans.common import active, lines, orders
+from shoplens.plans.common import active, dimension, lines, orders
 from shoplens.sources.tables import Tables
 
 
@@ -43,8 +42,8 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
         status_in(F.col("order_status"), FULFILLED)
     ).select("order_id")
     basket_count = baskets.agg(F.count(F.lit(1)).alias("basket_count"))
-    catalogue = bounded_broadcast(
-        active(t["products"]).select("product_id", "product_name", "category")
+    catalogue = active(dimension(t, "products", ("product_id", "product_name", "category", "is_active"))).drop(
+        "is_active"
     )
     held = lines(t, baskets, ("product_id",)).join(catalogue.select("product_id"), "product_id")
     items = basket_items(held, "order_id", "product_id")

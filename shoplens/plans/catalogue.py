@@ -18,6 +18,7 @@ from shoplens.operators.search import (
     prefix_filter,
 )
 from shoplens.operators.versions import current_orders, lines_of_orders
+from shoplens.plans.common import dimension
 from shoplens.sources.tables import Tables
 
 TEXT_COLUMNS = ("product_name", "description")
@@ -54,10 +55,7 @@ def nest_order_items(t: Tables) -> DataFrame:
     current = current_orders(t["order_headers"], ("order_id", "customer_id", "order_date"))
     known = lines_of_orders(t["order_items"], current.select("order_id"),
                             ("product_id", "quantity", "unit_price"))
-    names = t["products"].select("product_id", "product_name")
-    from shoplens.context import bounded_broadcast
-
-    named = known.join(bounded_broadcast(names), "product_id", "left")
+    named = known.join(dimension(t, "products", ("product_id", "product_name")), "product_id", "left")
     return nest_lines(current, named)
 
 

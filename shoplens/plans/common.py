@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.context import bounded_broadcast
+from shoplens.context import BROADCAST_ROW_LIMIT
 from shoplens.functions.dates import parse_ts, ts_lit
 from shoplens.functions.text import folded, status_in
 from shoplens.model import LOST
@@ -58,13 +58,26 @@ def lines(t: Tables, orders_df: DataFrame, item_columns: Sequence[str]) -> DataF
     return lines_of_orders(t["order_items"], orders_df, item_columns)
 
 
+def dimension(t: Tables, name: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of a catalogue table, marked for broadcast when the table provably
+    holds at most ``BROADCAST_ROW_LIMIT`` rows; otherwise joined by shuffle."""
+    df = t[name].select(*columns)
+    return F.broadcast(df) if t.is_small(name, BROADCAST_ROW_LIMIT) else df
+
+
+def broadcast_if_within(t: Tables, df: DataFrame, bounding_table: str) -> DataFrame:
+    """Broadcast ``df`` when it has at most one row per row of ``bounding_table``
+    and that table provably holds at most ``BROADCAST_ROW_LIMIT`` rows."""
+    return F.broadcast(df) if t.is_small(bounding_table, BROADCAST_ROW_LIMIT) else df
+
+
 def products(t: Tables, columns: Sequence[str]) -> DataFrame:
-    """Product columns, broadcast when the catalogue is provably small."""
-    return bounded_broadcast(t["products"].select(*columns))
+    """Product columns for joining to facts (broadcast when provably small)."""
+    return dimension(t, "products", columns)
 
 
 def suppliers(t: Tables, columns: Sequence[str]) -> DataFrame:
-    return bounded_broadcast(t["suppliers"].select(*columns))
+    return dimension(t, "suppliers", columns)
 
 
 def active(df: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.context import bounded_broadcast
 from shoplens.functions.dates import add_days, add_months, days_between, shift_days, ts_lit
 from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
-from shoplens.plans.common import active, lines, orders
+from shoplens.plans.common import active, broadcast_if_within, lines, orders
 from shoplens.sources.tables import Tables
 
 
@@ -68,7 +67,7 @@ def before_after_sales(t: Tables, as_of=DEFAULT_AS_OF, months: int = 12) -> Data
         .groupBy("product_id", "order_id", "order_date")
         .agg(F.sum("quantity").alias("_units"), F.sum(line_value()).alias("_rev"))
     )
-    w = bounded_broadcast(windows).alias("w")
+    w = broadcast_if_within(t, windows, "price_history").alias("w")
     s = per_order.alias("s")
     joined = s.join(
         w,
@@ -181,7 +180,7 @@ def price_elasticity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 12, min_days:
     """Price elasticity report with pricing recommendation and suggested price
     per change of an active product."""
     est = _elasticity_raw(t, as_of, months, min_days).withColumns(_elasticity_columns())
-    ctx = bounded_broadcast(_price_context_raw(t, as_of))
+    ctx = broadcast_if_within(t, _price_context_raw(t, as_of), "products")
     r = est.join(ctx, "product_id")
     price, cost = F.col("current_price"), F.col("cost_price")
     cat_sum, cat_n = F.col("_cat_sum"), F.col("_cat_n")

@@ -32,6 +32,7 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -52,6 +53,13 @@ class Tables:
     def names(self) -> Iterable[str]:
         return self._frames.keys()
 
+    def is_small(self, name: str, max_rows: int) -> bool:
+        """Whether table ``name`` provably holds at most ``max_rows`` rows (a
+        bounded count, run once per table and bundle)."""
+        if name not in self._small:
+            self._small[name] = self[name].limit(max_rows + 1).count() <= max_rows
+        return self._small[name]
+
     def has(self, name: str) -> bool:
         """Whether a frame was supplied for ``name`` (tables on disk are not probed)."""
         return name in self._frames
