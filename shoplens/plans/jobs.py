@@ -305,12 +305,22 @@ def products_by_json_attribute_job(spark: SparkSession, data_dir: str) -> DataFr
     return catalogue.products_by_json_attribute(_tables(spark, data_dir))
 
 
+def _first_product_name(t) -> str:
+    """The name of the product with the smallest id (one row to the driver)."""
+    row = t["products"].orderBy("product_id").select("product_name").first()
+    return row[0] if row else ""
+
+
 def product_name_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.product_name_lookup(_tables(spark, data_dir), "nova skillet 260")
+    """Looks up the first catalogue name in upper case (matching ignores case)."""
+    t = _tables(spark, data_dir)
+    return catalogue.product_name_lookup(t, _first_product_name(t).upper())
 
 
 def product_name_prefix_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalogue.product_name_prefix_search(_tables(spark, data_dir), "Nova")
+    """Searches by the first four characters of the first catalogue name."""
+    t = _tables(spark, data_dir)
+    return catalogue.product_name_prefix_search(t, _first_product_name(t)[:4])
 
 
 def nest_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
