@@ -100,7 +100,7 @@ def global_row_number(
     df: DataFrame,
     keys: Sequence[SortKey],
     output: str = "row_number",
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     count: int | None = None,
     checkpoint: bool = True,
 ) -> tuple[DataFrame, int]:
@@ -108,15 +108,16 @@ def global_row_number(
     ``keys`` over the whole frame. Returns the frame and its row count.
 
     The number of ranges is ``ceil(n / rows_per_range)``, so no window task
-    ever numbers more than about ``rows_per_range`` rows; a frame within that
-    bound is numbered as one range without sampling. ``keys`` must determine a
+    ever numbers more than about ``rows_per_range`` rows (default
+    ``ROWS_PER_RANGE``); a frame within that bound is numbered as one range,
+    in one task, without sampling. ``keys`` must determine a
     total order (end with a unique column) for the numbering to be
     deterministic.
     """
     n = df.count() if count is None else count
     if n == 0:
         return df.withColumn(output, F.lit(None).cast("bigint")), 0
-    ranges = max(1, math.ceil(n / rows_per_range))
+    ranges = max(1, math.ceil(n / (rows_per_range or ROWS_PER_RANGE)))
     names = [k for k, _ in keys]
     bounds: list[tuple] = []
     base = df

@@ -14,7 +14,8 @@ from shoplens.functions.dates import add_months, days_between, month_first_day,
 from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
-from shoplens.operators.ranking import ROWS_PER_RANGE, global_row_number, ntile, top_per_group
+from shoplens.operators import ranking
+from shoplens.operators.ranking import global_row_number, ntile, top_per_group
 from shoplens.plans.common import active, lines, orders, products, status_filter
 from shoplens.sources.tables import Tables
 
@@ -237,7 +238,7 @@ def _rfm_base(t: Tables, as_of) -> DataFrame:
 
 def _score(df: DataFrame, column: str, ascending: bool, output: str, n: int) -> DataFrame:
     numbered, _ = global_row_number(df, [(column, ascending), ("customer_id", True)], "_rn",
-                                    count=n, checkpoint=n > ROWS_PER_RANGE)
+                                    count=n, checkpoint=n > ranking.ROWS_PER_RANGE)
     return numbered.withColumn(output, ntile(F.col("_rn"), n, 5)).drop("_rn")
 
 
@@ -247,7 +248,7 @@ def _rfm_scored(t: Tables, as_of, scoring: str) -> DataFrame:
     base = _rfm_base(t, as_of)
     n = base.count()
     high = scoring == "high_is_best"
-    if n > ROWS_PER_RANGE:
+    if n > ranking.ROWS_PER_RANGE:
         # Large inputs are sampled and ranged three times; compute them once.
         base = materialize(base)
     scored = _score(base, "recency_days", True, "_r_tile", n)

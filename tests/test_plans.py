@@ -4,6 +4,7 @@ without row-at-a-time Python."""
 
 from __future__ import annotations
 
+from shoplens.operators import ranking
 from shoplens.operators.versions import current_orders
 from shoplens.plans import customers, sales, usage
 from shoplens.sources import layout
@@ -34,10 +35,17 @@ def test_stored_current_orders_prune_day_partitions(spark, sf0001):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_reports_have_no_python_and_no_single_partition_window(spark, sf0001):
+def test_reports_have_no_python(spark, sf0001):
     t = load_tables(spark, sf0001)
     for df in (customers.customer_lifetime_value(t), customers.rfm_scores(t), sales.sales_dashboard(t)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    plan = _plan(customers.customer_lifetime_value(t))
-    assert "SinglePartition" not in plan
+
+
+def test_ranks_use_ranged_windows_beyond_the_per_task_bound(spark, sf0001, monkeypatch):
+    t = load_tables(spark, sf0001)
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
+    for df in (customers.customer_lifetime_value(t), customers.rfm_scores(t)):
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "hashpartitioning(_range" in plan
