@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.context import BROADCAST_ROW_LIMIT
-from shoplens.functions.dates import parse_ts, ts_lit
+from shoplens.functions.dates import month_start, parse_ts, ts_lit
 from shoplens.functions.text import folded, status_in
 from shoplens.model import LOST
 from shoplens.operators.versions import current_orders, lines_of_orders
@@ -35,8 +35,8 @@ def orders(t: Tables, columns: Sequence[str] = ORDER_COLUMNS, since=None) -> Dat
 
     When the bundle holds a stored ``current_orders`` table (one row per order,
     for example the output of the feed merge laid out by day), it is read
-    directly; a ``order_day`` partition column then receives the date bound as
-    well, so Spark lists and reads only the partitions in range. Otherwise the
+    directly; an ``order_day`` or ``order_month`` partition column then receives
+    the date bound as well, so Spark lists and reads only the partitions in range. Otherwise the
     feed is reduced to its latest versions first and filtered after, since a
     bound on ``order_date`` cannot be pushed below the choice of version.
     """
@@ -45,6 +45,8 @@ def orders(t: Tables, columns: Sequence[str] = ORDER_COLUMNS, since=None) -> Dat
         df = t["current_orders"]
         if since is not None and "order_day" in df.columns:
             df = df.filter(F.col("order_day") >= F.lit(parse_ts(since).date()))
+        if since is not None and "order_month" in df.columns:
+            df = df.filter(F.col("order_month") >= F.lit(month_start(since).date()))
         df = df.select(*dict.fromkeys([*cols, "order_date"]))
     else:
         df = current_orders(t["order_headers"], list(dict.fromkeys([*cols, "order_date"])))

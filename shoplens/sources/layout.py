@@ -58,6 +58,23 @@ def write_orders_by_day(orders: DataFrame, name: str = "orders_by_day") -> DataF
     return with_day.sparkSession.table(table).select(*with_day.columns)
 
 
+def write_current_orders_by_month(orders: DataFrame, name: str = "current_orders_by_month") -> DataFrame:
+    """Store each order's latest version once, partitioned by the first day of
+    its order month and clustered by order id, as a shared input for reports."""
+    from shoplens.operators.versions import current_orders
+
+    current = current_orders(orders).withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
+    columns = current.columns
+    laid_out = current.repartitionByRange("order_month", "order_id").sortWithinPartitions("order_month", "order_id")
+    spark = orders.sparkSession
+    from shoplens.context import store_root
+    from shoplens.sources.store import publish, version_path
+
+    path = version_path(store_root(spark), name)
+    laid_out.write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    return spark.table(publish(spark, name, path, partitioned=True)).select(*columns)
+
+
 def read_orders_date_range(spark: SparkSession, start, end, name: str = "orders_by_day") -> DataFrame:
     """Orders with ``start <= order_date < end`` from the day-partitioned table.
 

@@ -49,3 +49,11 @@ def test_ranks_use_ranged_windows_beyond_the_per_task_bound(spark, sf0001, monke
         plan = _plan(df)
         assert "SinglePartition" not in plan
         assert "hashpartitioning(_range" in plan
+
+
+def test_reports_over_month_partitioned_current_orders_match(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    shared = t.with_frames(current_orders=layout.write_current_orders_by_month(t["order_headers"], "test_cur_month"))
+    for report in (sales.sales_dashboard, sales.fulfillment_sla, customers.customer_lifetime_value):
+        assert sorted(report(shared).collect()) == sorted(report(t).collect())
+    assert "PartitionFilters: [isnotnull(order_month" in _plan(sales.fulfillment_sla(shared))
