@@ -4,6 +4,8 @@ without row-at-a-time Python."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from shoplens.operators import ranking
 from shoplens.operators.versions import current_orders
 from shoplens.plans import customers, sales, usage
@@ -55,5 +57,5 @@ def test_reports_over_month_partitioned_current_orders_match(spark, sf0001):
     t = load_tables(spark, sf0001)
     shared = t.with_frames(current_orders=layout.write_current_orders_by_month(t["order_headers"], "test_cur_month"))
     for report in (sales.sales_dashboard, sales.fulfillment_sla, customers.customer_lifetime_value):
-        assert sorted(report(shared).collect()) == sorted(report(t).collect())
+        assert Counter(report(shared).collect()) == Counter(report(t).collect())
     assert "PartitionFilters: [isnotnull(order_month" in _plan(sales.fulfillment_sla(shared))
