@@ -44,3 +44,51 @@ def create_shop_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
         for col in spark.catalog.listColumns(f"{DATABASE}.{prefix}{table}"):
             rows.append((table, col.name, col.dataType, col.nullable))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
+
+
+def snake_case(name: str) -> str:
+    """``OrderID`` -> ``order_id``, ``CustomerName`` -> ``customer_name``, ``Unit Price`` -> ``unit_price``."""
+    out = []
+    for i, ch in enumerate(name.strip()):
+        if ch in " -.":
+            out.append("_")
+        elif ch.isupper() and i > 0 and (
+            not name[i - 1].isupper() or (i + 1 < len(name) and name[i + 1].islower())
+        ) and name[i - 1] not in " -._":
+            out.append("_" + ch.lower())
+        else:
+            out.append(ch.lower())
+    return "".join(out).replace("__", "_")
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Rename columns to snake_case and cast them to the table's canonical types.
+
+    Flags given as 1/0 (numbers or text) or true/false become booleans; a
+    canonical column the input lacks is NULL (defaults are applied on insert or
+    by the validation job); input columns outside the schema are dropped.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    by_name = {snake_case(c): c for c in df.columns}
+    cols = []
+    for field in schema_of(table).fields:
+        source = by_name.get(field.name)
+        if source is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        col = F.col(f"`{source}`")
+        if isinstance(field.dataType, T.BooleanType):
+            text = F.lower(F.trim(col.cast("string")))
+            col = F.when(text.isin("1", "true", "t", "yes"), True).when(text.isin("0", "false", "f", "no"), False)
+        cols.append(col.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def append_rows(df: DataFrame, table: str, prefix: str = "") -> None:
+    """Conform ``df`` and append it to the declared table (created if absent)."""
+    spark = df.sparkSession
+    ensure_database(spark)
+    spark.sql(table_ddl(table, prefix))
+    conform_table(df, table).write.insertInto(f"{DATABASE}.`{prefix}{table}`")
