@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import add_months, ts_lit
+from shoplens.functions.dates import add_months
 from shoplens.functions.numbers import dec, round_div
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
@@ -34,6 +34,50 @@ def basket_pairs_from_arrays(t: Tables, min_count: int = 5) -> DataFrame:
     )
 
 
+def association_metrics(pairs: DataFrame, item_counts: DataFrame, basket_count: DataFrame) -> DataFrame:
+    """Support, both confidences and lift per pair, each rounded half up (two
+    places, lift four), from pair counts, per-item basket counts and the
+    one-row total basket count."""
+    a_counts = item_counts.select(F.col("item").alias("item_a"), F.col("item_baskets").alias("a_n"))
+    b_counts = item_counts.select(F.col("item").alias("item_b"), F.col("item_baskets").alias("b_n"))
+    m = pairs.join(a_counts, "item_a").join(b_counts, "item_b").crossJoin(F.broadcast(basket_count))
+    c, n, a_n, b_n = F.col("pair_count"), F.col("basket_count"), F.col("a_n"), F.col("b_n")
+    return m.withColumns(
+        {
+            "support_pct": round_div(c * 100, n, 2, "decimal(12,2)"),
+            "confidence_pct_a_to_b": round_div(c * 100, a_n, 2, "decimal(12,2)"),
+            "confidence_pct_b_to_a": round_div(c * 100, b_n, 2, "decimal(12,2)"),
+            "lift_score": round_div(c * n, a_n * b_n, 4, "decimal(14,4)"),
+        }
+    )
+
+
+def mean_unit_price(t: Tables) -> DataFrame:
+    """Exact sum and count of unit prices over every distinct line, per product."""
+    return (
+        distinct_lines(t["order_items"].select("order_id", "order_item_id", "product_id", "unit_price"))
+        .groupBy("product_id")
+        .agg(F.sum("unit_price").alias("_price_sum"), F.count("unit_price").alias("_price_n"))
+    )
+
+
+def cross_sell_opportunity(rules: DataFrame, prices: DataFrame) -> DataFrame:
+    """Expected revenue from recommending B to buyers of A:
+    ``a_n * confidence_a_to_b / 100 * mean price of B`` (the mean unrounded)."""
+    b_price = prices.select(F.col("product_id").alias("item_b"), "_price_sum", "_price_n")
+    r = rules.join(b_price, "item_b", "left")
+    opportunity = round_div(
+        F.col("a_n") * F.col("confidence_pct_a_to_b") * F.col("_price_sum"), F.col("_price_n") * 100, 2,
+        "decimal(18,2)",
+    )
+    return r.withColumns(
+        {
+            "product_b_avg_price": round_div(F.col("_price_sum"), F.col("_price_n"), 2, "decimal(18,2)"),
+            "potential_revenue_opportunity": opportunity,
+        }
+    )
+
+
 def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_orders: int = 5) -> DataFrame:
     """Association rules between active products bought together in recent
     fulfilled orders: support, confidences, lift, revenue opportunity,
@@ -48,14 +92,7 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
     held = lines(t, baskets, ("product_id",)).join(catalogue.select("product_id"), "product_id")
     items = basket_items(held, "order_id", "product_id")
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
-    pairs = pairs_from_arrays(items, min_pair_orders)
-    price = (
-        distinct_lines(t["order_items"].select("order_id", "order_item_id", "product_id", "unit_price"))
-        .groupBy("product_id")
-        .agg(F.sum("unit_price").alias("_price_sum"), F.count("unit_price").alias("_price_n"))
-    )
-    a_counts = item_counts.select(F.col("item").alias("item_a"), F.col("item_baskets").alias("a_n"))
-    b_counts = item_counts.select(F.col("item").alias("item_b"), F.col("item_baskets").alias("b_n"))
+    rules = association_metrics(pairs_from_arrays(items, min_pair_orders), item_counts, basket_count)
     a_names = catalogue.select(
         F.col("product_id").alias("item_a"), F.col("product_name").alias("product_a_name"),
         F.col("category").alias("product_a_category"),
@@ -64,24 +101,7 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
         F.col("product_id").alias("item_b"), F.col("product_name").alias("product_b_name"),
         F.col("category").alias("product_b_category"),
     )
-    b_price = price.select(F.col("product_id").alias("item_b"), "_price_sum", "_price_n")
-    m = (
-        pairs.join(a_counts, "item_a")
-        .join(b_counts, "item_b")
-        .crossJoin(F.broadcast(basket_count))
-        .join(a_names, "item_a")
-        .join(b_names, "item_b")
-        .join(b_price, "item_b", "left")
-    )
-    c, n, a_n, b_n = F.col("pair_count"), F.col("basket_count"), F.col("a_n"), F.col("b_n")
-    m = m.withColumns(
-        {
-            "support_pct": round_div(c * 100, n, 2, "decimal(12,2)"),
-            "confidence_pct_a_to_b": round_div(c * 100, a_n, 2, "decimal(12,2)"),
-            "confidence_pct_b_to_a": round_div(c * 100, b_n, 2, "decimal(12,2)"),
-            "lift_score": round_div(c * n, a_n * b_n, 4, "decimal(14,4)"),
-        }
-    )
+    m = cross_sell_opportunity(rules.join(a_names, "item_a").join(b_names, "item_b"), mean_unit_price(t))
     lift, conf = F.col("lift_score"), F.col("confidence_pct_a_to_b")
     strong = (lift >= 3) & (conf >= 30)
     moderate = (lift >= 2) & (conf >= 20)
@@ -94,8 +114,6 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
         .when(F.col("product_a_category") != F.col("product_b_category"), "Cross-Category Promotion")
         .otherwise("Monitor")
     )
-    # a_n * confidence / 100 * (price_sum / price_n) as one exact quotient
-    opportunity = round_div(a_n * conf * F.col("_price_sum"), F.col("_price_n") * 100, 2, "decimal(18,2)")
     return m.filter(lift > 1).select(
         F.col("item_a").alias("product_a_id"),
         F.col("item_b").alias("product_b_id"),
@@ -103,15 +121,15 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
         "product_a_category",
         "product_b_name",
         "product_b_category",
-        c.cast("bigint").alias("times_purchased_together"),
-        a_n.cast("bigint").alias("product_a_individual_orders"),
-        b_n.cast("bigint").alias("product_b_individual_orders"),
+        F.col("pair_count").cast("bigint").alias("times_purchased_together"),
+        F.col("a_n").cast("bigint").alias("product_a_individual_orders"),
+        F.col("b_n").cast("bigint").alias("product_b_individual_orders"),
         "support_pct",
         "confidence_pct_a_to_b",
         "confidence_pct_b_to_a",
         "lift_score",
-        round_div(F.col("_price_sum"), F.col("_price_n"), 2, "decimal(18,2)").alias("product_b_avg_price"),
-        opportunity.alias("potential_revenue_opportunity"),
+        "product_b_avg_price",
+        "potential_revenue_opportunity",
         strength.alias("recommendation_strength"),
         action.alias("suggested_action"),
     )

@@ -14,10 +14,17 @@ from shoplens.context import tune
 from shoplens.model import DEFAULT_AS_OF
 from shoplens.plans import affinity, catalogue, checks, customers, estimates, orders, pricing, sales, supply, usage
 from shoplens.sources import layout
-from shoplens.sources.store import store_report, write_version
+from shoplens.sources.store import store_report as _store, write_version
 from shoplens.sources.tables import load_tables
 
 
+def store_report(report: DataFrame, name: str, as_of) -> DataFrame:
+    """Store a report in its presentation order under its name for ``as_of``."""
+    from shoplens.plans.refresh import ordered
+
+    return _store(ordered(name, report), name, as_of)
+
+
 def _tables(spark: SparkSession, data_dir: str):
     tune(spark)
     return load_tables(spark, data_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from shoplens.operators.versions import current_orders
 from shoplens.plans import estimates
 from shoplens.sources.tables import load_tables
