@@ -179,10 +179,15 @@ def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Order feed, usage log and estimates.
 
 def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the folder's feed into the persistent current-orders table kept
+    for that folder (rerunning it leaves the table unchanged)."""
+    import hashlib
+
     from shoplens.sources.feed import merge_into_current
 
     t = _tables(spark, data_dir)
-    name = merge_into_current(t["order_headers"], "current_orders")
+    folder_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    name = merge_into_current(t["order_headers"], f"current_orders_{folder_key}")
     return spark.table(name)
 
 
