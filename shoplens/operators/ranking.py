@@ -22,7 +22,7 @@ from shoplens.context import materialize
 # (column name, ascending). Ascending sorts NULLs first, descending NULLs last.
 SortKey = tuple[str, bool]
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 5_000_000
 SAMPLES_PER_RANGE = 64
 
 
