@@ -43,10 +43,18 @@ def duplicate_key_values(df: DataFrame, table: str, key_name: str, key: Column)
     )
 
 
-def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child key values (non-NULL) that match no parent key, with their row counts."""
+def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame, parent_key: str,
+            broadcast_parent: bool = False) -> DataFrame:
+    """Child key values (non-NULL) that match no parent key, with their row counts.
+
+    With ``broadcast_parent`` (for a provably small parent such as the product
+    catalogue) the anti-join does not shuffle the child, so a key that most
+    child rows share cannot skew it.
+    """
     keys = child.select(F.col(column).alias("key_value")).filter(F.col("key_value").isNotNull())
     parents = parent.select(F.col(parent_key).alias("key_value")).distinct()
+    if broadcast_parent:
+        parents = F.broadcast(parents)
     return (
         keys.join(parents, "key_value", "left_anti")
         .groupBy("key_value")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.context import BROADCAST_ROW_LIMIT
 from shoplens.functions.numbers import computed_line_total, dec
 from shoplens.model import ALLOWED_VALUES, FOREIGN_KEYS, MAX_LENGTHS, NOT_NULL_COLUMNS, SHOP_TABLES, primary_key
 from shoplens.operators.quality import duplicate_key_values, orphans, rule_counts
@@ -60,7 +61,8 @@ def duplicate_keys(t: Tables) -> DataFrame:
 def orphan_rows(t: Tables) -> DataFrame:
     """Child rows whose foreign key matches no parent, per relationship and key."""
     parts = [
-        orphans(t[child], child, column, t[parent], primary_key(parent))
+        orphans(t[child], child, column, t[parent], primary_key(parent),
+                broadcast_parent=t.is_small(parent, BROADCAST_ROW_LIMIT))
         for child, column, parent in FOREIGN_KEYS
     ]
     return reduce(DataFrame.unionByName, parts)

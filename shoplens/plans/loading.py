@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.context import materialize
+from shoplens.context import BROADCAST_ROW_LIMIT, materialize
 from shoplens.functions.numbers import computed_line_total, dec
 from shoplens.functions.text import folded
 from shoplens.model import ALLOWED_VALUES, FOREIGN_KEYS, SHOP_TABLES, primary_key
@@ -59,7 +59,7 @@ def conform_step(df: DataFrame, table: str) -> DataFrame:
     return out
 
 
-def _with_reasons(df: DataFrame, table: str, conformed: dict[str, DataFrame]) -> DataFrame:
+def _with_reasons(df: DataFrame, table: str, conformed: dict[str, DataFrame], t_small=lambda name: False) -> DataFrame:
     """Add ``_reasons``: every check that reports the row."""
     reasons = [F.when(F.coalesce(cond, F.lit(False)), F.lit(f"{rule}:{col}")) for col, rule, cond in table_rules(df, table)]
     out = df
@@ -81,6 +81,8 @@ def _with_reasons(df: DataFrame, table: str, conformed: dict[str, DataFrame]) ->
             continue
         flag = f"_has_{column}"
         parents = conformed[parent].select(F.col(primary_key(parent)).alias(column)).distinct().withColumn(flag, F.lit(True))
+        if t_small(parent):
+            parents = F.broadcast(parents)
         out = out.join(parents, column, "left")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{column}")))
     result = out.withColumn("_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
@@ -96,7 +98,9 @@ def validate_and_load(t: Tables, tables=SHOP_TABLES, prefix: str = "clean_") ->
     conformed = {name: materialize(conform_step(merge_step(t[name], name), name)) for name in tables}
     summary, quarantined = [], []
     for name in tables:
-        flagged = materialize(_with_reasons(conformed[name], name, conformed))
+        flagged = materialize(
+            _with_reasons(conformed[name], name, conformed, lambda p: t.is_small(p, BROADCAST_ROW_LIMIT))
+        )
         bad = flagged.filter(F.size("_reasons") > 0)
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         write_version(good, f"{prefix}{name}")
