@@ -24,16 +24,36 @@ def qualified(name: str) -> str:
     return f"{DATABASE}.{_quote(name)}"
 
 
+TABLE_PROPERTY = "shoplens.table"
+
+
 def _save_partitioned(df: DataFrame, name: str, partition_col: str, cluster: Sequence[str]) -> str:
-    """Save ``df`` as the managed table ``name`` partitioned by ``partition_col``,
-    each task holding one contiguous range of (partition, cluster keys)."""
+    """Save ``df`` as a new managed table partitioned by ``partition_col`` (each
+    task holding one contiguous range of partition and cluster keys) and point
+    the view ``name`` at it. Nothing that exists is overwritten."""
+    import datetime as _dt
+    import uuid
+
     spark = df.sparkSession
     ensure_database(spark)
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + uuid.uuid4().hex[:6]
+    version = f"{name}__{stamp}"
     laid_out = df.repartitionByRange(partition_col, *cluster).sortWithinPartitions(partition_col, *cluster)
-    laid_out.write.mode("overwrite").format("parquet").partitionBy(partition_col).saveAsTable(qualified(name))
+    laid_out.write.mode("errorifexists").format("parquet").partitionBy(partition_col).saveAsTable(qualified(version))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(name)} TBLPROPERTIES ('{TABLE_PROPERTY}' = '{version}') "
+        f"AS SELECT * FROM {qualified(version)}"
+    )
     return qualified(name)
 
 
+def resolve_table(spark: SparkSession, name: str) -> str:
+    """The partitioned table behind the view ``name`` (or ``name`` itself)."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(name)}").collect()
+    props = {r["key"]: r["value"] for r in rows}
+    return qualified(props.get(TABLE_PROPERTY, name))
+
+
 def write_month_partitioned(df: DataFrame, name: str, month_col: str, cluster_col: str) -> DataFrame:
     """Store ``df`` as a new version partitioned by ``month_col`` and clustered
     by ``cluster_col``; returns the stored rows in the input's column order."""
@@ -92,17 +112,18 @@ def read_orders_date_range(spark: SparkSession, start, end, name: str = "orders_
 
 
 def expire_partitions(spark: SparkSession, name: str, column: str, cutoff: dt.date) -> list[str]:
-    """Drop every partition of the managed table ``name`` whose ``column`` date is
+    """Drop every partition of the table behind ``name`` whose ``column`` date is
     before ``cutoff``. Newer partitions are not touched. Returns the dropped
     partition values. The partition list is bounded by the number of dates."""
     dropped = []
-    for row in spark.sql(f"SHOW PARTITIONS {qualified(name)}").collect():
+    table = resolve_table(spark, name)
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         spec = dict(part.split("=", 1) for part in row[0].split("/"))
         value = spec.get(column)
         if value is None or value == "__HIVE_DEFAULT_PARTITION__":
             continue
         if dt.date.fromisoformat(value) < cutoff:
-            spark.sql(f"ALTER TABLE {qualified(name)} DROP IF EXISTS PARTITION ({column} = DATE '{value}')")
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE '{value}')")
             dropped.append(value)
     return dropped
 
@@ -152,7 +173,7 @@ def low_stock_extract(inventory: DataFrame, name: str = "low_stock") -> DataFram
 
 def partition_profile(spark: SparkSession, name: str, partition_col: str) -> DataFrame:
     """Rows and data-file bytes per partition of a stored table."""
-    files = spark.table(qualified(name)).select(
+    files = spark.table(resolve_table(spark, name)).select(
         F.col(partition_col), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
     )
     per_file = files.groupBy(partition_col, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.first("_size").alias("_size"))
