@@ -11,7 +11,7 @@ from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators.baskets import basket_items, pairs_by_self_join, pairs_from_arrays
 from shoplens.operators.versions import distinct_lines
-from shoplens.plans.common import active, dimension, lines, orders
+from shoplens.plans.common import active, dimension, order_lines, orders
 from shoplens.sources.tables import Tables
 
 
@@ -89,7 +89,8 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
     catalogue = active(dimension(t, "products", ("product_id", "product_name", "category", "is_active"))).drop(
         "is_active"
     )
-    held = lines(t, baskets, ("product_id",)).join(catalogue.select("product_id"), "product_id")
+    held = order_lines(t, (), ("product_id",), since=add_months(as_of, -months),
+                       rule=status_in(F.col("order_status"), FULFILLED)).join(catalogue.select("product_id"), "product_id")
     items = basket_items(held, "order_id", "product_id")
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
     rules = association_metrics(pairs_from_arrays(items, min_pair_orders), item_counts, basket_count)

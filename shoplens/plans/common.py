@@ -55,6 +55,34 @@ def orders(t: Tables, columns: Sequence[str] = ORDER_COLUMNS, since=None) -> Dat
     return df.select(*cols)
 
 
+def order_lines(t: Tables, order_columns: Sequence[str], item_columns: Sequence[str], since=None,
+                rule: Column | None = None) -> DataFrame:
+    """Distinct lines of current orders placed since ``since`` that satisfy
+    ``rule`` (a condition on order columns), with the given order and line
+    columns plus ``order_id`` and ``order_item_id``.
+
+    When the bundle holds a shared ``current_lines`` table (lines already
+    joined to their current order and partitioned by ``order_month``), it is
+    filtered directly: partition pruning on the month and no join. Otherwise
+    the qualifying orders are joined to the lines.
+    """
+    wanted = list(dict.fromkeys(["order_id", "order_item_id", *item_columns, *order_columns]))
+    if t.has("current_lines"):
+        df = t["current_lines"]
+        if since is not None:
+            df = df.filter(F.col("order_month") >= F.lit(month_start(since).date())).filter(
+                F.col("order_date") >= ts_lit(since)
+            )
+        if rule is not None:
+            df = df.filter(rule)
+        return df.select(*wanted)
+    needed = list(dict.fromkeys(["order_id", *order_columns, "order_status"]))
+    qualifying = orders(t, needed, since)
+    if rule is not None:
+        qualifying = qualifying.filter(rule)
+    return lines(t, qualifying.select(*dict.fromkeys(["order_id", *order_columns])), item_columns).select(*wanted)
+
+
 def lines(t: Tables, orders_df: DataFrame, item_columns: Sequence[str]) -> DataFrame:
     """Distinct order lines of ``orders_df`` with the orders' columns attached."""
     return lines_of_orders(t["order_items"], orders_df, item_columns)

@@ -16,7 +16,7 @@ from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators import ranking
 from shoplens.operators.ranking import global_row_number, ntile, top_per_group
-from shoplens.plans.common import active, lines, orders, products, status_filter
+from shoplens.plans.common import active, order_lines, orders, products, status_filter
 from shoplens.sources.tables import Tables
 
 
@@ -71,11 +71,10 @@ def customer_order_summary(t: Tables, as_of=DEFAULT_AS_OF, statuses: Iterable[st
 def favorite_category(t: Tables, statuses: Iterable[str] | None = None) -> DataFrame:
     """Per customer: the category with the largest line spend over qualifying
     orders (ties to the smaller name), and that spend."""
-    qualifying = orders(t, ("order_id", "customer_id", "order_status")).filter(status_filter(statuses))
-    order_lines = lines(t, qualifying.select("order_id", "customer_id"),
-                        ("product_id", "quantity", "unit_price", "discount", "line_total"))
+    qualifying_lines = order_lines(t, ("customer_id",), ("product_id", "quantity", "unit_price", "discount", "line_total"),
+                                   rule=status_filter(statuses))
     spend = (
-        order_lines.join(products(t, ("product_id", "category")), "product_id")
+        qualifying_lines.join(products(t, ("product_id", "category")), "product_id")
         .groupBy("customer_id", "category")
         .agg(F.sum(line_value()).alias("_spend"))
     )

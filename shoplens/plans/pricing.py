@@ -11,7 +11,7 @@ from shoplens.functions.dates import add_days, add_months, days_between, shift_d
 from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
-from shoplens.plans.common import active, broadcast_if_within, lines, orders
+from shoplens.plans.common import active, broadcast_if_within, order_lines
 from shoplens.sources.tables import Tables
 
 
@@ -59,11 +59,9 @@ def before_after_sales(t: Tables, as_of=DEFAULT_AS_OF, months: int = 12) -> Data
         F.col("new_price_date").alias("_mid"),
         shift_days(F.col("new_price_date"), F.col("days_at_old_price")).alias("_hi"),
     )
-    fulfilled = orders(t, ("order_id", "order_date", "order_status"), since=add_months(as_of, -months)).filter(
-        status_in(F.col("order_status"), FULFILLED)
-    )
     per_order = (
-        lines(t, fulfilled, ("product_id", "quantity", "unit_price", "discount", "line_total"))
+        order_lines(t, ("order_date",), ("product_id", "quantity", "unit_price", "discount", "line_total"),
+                    since=add_months(as_of, -months), rule=status_in(F.col("order_status"), FULFILLED))
         .groupBy("product_id", "order_id", "order_date")
         .agg(F.sum("quantity").alias("_units"), F.sum(line_value()).alias("_rev"))
     )
@@ -101,10 +99,9 @@ def _price_context_raw(t: Tables, as_of) -> DataFrame:
     by_category = prods.groupBy("category").agg(
         F.sum("current_price").alias("_cat_sum"), F.count("current_price").alias("_cat_n")
     )
-    recent = orders(t, ("order_id", "order_status"), since=add_days(as_of, -30)).filter(
-        status_in(F.col("order_status"), FULFILLED)
-    )
-    counts = lines(t, recent, ("product_id",)).groupBy("product_id").agg(F.count(F.lit(1)).alias("_recent"))
+    recent = order_lines(t, (), ("product_id",), since=add_days(as_of, -30),
+                         rule=status_in(F.col("order_status"), FULFILLED))
+    counts = recent.groupBy("product_id").agg(F.count(F.lit(1)).alias("_recent"))
     return prods.join(F.broadcast(by_category), "category", "left").join(counts, "product_id", "left")
 
 

@@ -21,7 +21,7 @@ from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import folded, status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators.ranking import top_per_group
-from shoplens.plans.common import lines, orders, products
+from shoplens.plans.common import order_lines, orders, products
 from shoplens.sources.tables import Tables
 
 ITEM_COLUMNS = ("product_id", "quantity", "unit_price", "discount", "line_total")
@@ -45,10 +45,11 @@ def growth_pct(new: Column, old: Column) -> Column:
 def _fulfilled_lines(t: Tables, since) -> DataFrame:
     """Distinct lines of current Shipped/Delivered orders placed since ``since``,
     with order and product attributes."""
-    recent = orders(
-        t, ("order_id", "customer_id", "order_date", "total_amount", "order_status", "shipping_country"), since=since
-    ).filter(status_in(F.col("order_status"), FULFILLED))
-    return lines(t, recent, ITEM_COLUMNS).join(
+    fulfilled = order_lines(
+        t, ("customer_id", "order_date", "total_amount", "order_status", "shipping_country"), ITEM_COLUMNS,
+        since=since, rule=status_in(F.col("order_status"), FULFILLED),
+    )
+    return fulfilled.join(
         products(t, ("product_id", "product_name", "category", "sub_category")), "product_id"
     )
 

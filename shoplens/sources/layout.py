@@ -95,6 +95,28 @@ def write_current_orders_by_month(orders: DataFrame, name: str = "current_orders
     return spark.table(publish(spark, name, path, partitioned=True)).select(*columns)
 
 
+def write_current_lines_by_month(orders: DataFrame, items: DataFrame, name: str = "current_lines_by_month") -> DataFrame:
+    """Store the distinct lines of current orders joined to their order's
+    columns once, partitioned by order month and clustered by order id: the
+    shared fact input of the reports (no per-report join of lines to orders)."""
+    from shoplens.operators.versions import current_orders, lines_of_orders
+
+    current = current_orders(orders)
+    item_cols = [c for c in items.columns if c not in ("order_id", "order_item_id")]
+    joined = lines_of_orders(items, current, item_cols).withColumn(
+        "order_month", F.trunc(F.to_date("order_date"), "month")
+    )
+    columns = joined.columns
+    laid_out = joined.repartitionByRange("order_month", "order_id").sortWithinPartitions("order_month", "order_id")
+    spark = orders.sparkSession
+    from shoplens.context import store_root
+    from shoplens.sources.store import publish, version_path
+
+    path = version_path(store_root(spark), name)
+    laid_out.write.mode("errorifexists").partitionBy("order_month").parquet(path)
+    return spark.table(publish(spark, name, path, partitioned=True)).select(*columns)
+
+
 def read_orders_date_range(spark: SparkSession, start, end, name: str = "orders_by_day") -> DataFrame:
     """Orders with ``start <= order_date < end`` from the day-partitioned table.
 

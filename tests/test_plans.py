@@ -9,6 +9,7 @@ from collections import Counter
 from shoplens.operators import ranking
 from shoplens.operators.versions import current_orders
 from shoplens.plans import customers, sales, usage
+from shoplens.plans.refresh import REPORTS
 from shoplens.sources import layout
 from shoplens.sources.tables import load_tables
 
@@ -53,9 +54,14 @@ def test_ranks_use_ranged_windows_beyond_the_per_task_bound(spark, sf0001, monke
         assert "hashpartitioning(_range" in plan
 
 
-def test_reports_over_month_partitioned_current_orders_match(spark, sf0001):
+def test_reports_over_shared_current_orders_and_lines_match(spark, sf0001):
     t = load_tables(spark, sf0001)
-    shared = t.with_frames(current_orders=layout.write_current_orders_by_month(t["order_headers"], "test_cur_month"))
-    for report in (sales.sales_dashboard, sales.fulfillment_sla, customers.customer_lifetime_value):
-        assert Counter(report(shared).collect()) == Counter(report(t).collect())
+    shared = t.with_frames(
+        current_orders=layout.write_current_orders_by_month(t["order_headers"], "test_cur_month"),
+        current_lines=layout.write_current_lines_by_month(t["order_headers"], t["order_items"], "test_lines_month"),
+    )
+    for name, report in REPORTS.items():
+        assert Counter(report(shared).collect()) == Counter(report(t).collect()), name
     assert "PartitionFilters: [isnotnull(order_month" in _plan(sales.fulfillment_sla(shared))
+    plan = _plan(sales.revenue_forecast(shared))
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "order_items" not in plan
