@@ -134,3 +134,37 @@ def product_affinity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_o
         strength.alias("recommendation_strength"),
         action.alias("suggested_action"),
     )
+
+
+def _recent_rules(t: Tables, as_of, months: int, min_pair_orders: int) -> DataFrame:
+    baskets = orders(t, ("order_id", "order_status"), since=add_months(as_of, -months)).filter(
+        status_in(F.col("order_status"), FULFILLED)
+    ).select("order_id")
+    basket_count = baskets.agg(F.count(F.lit(1)).alias("basket_count"))
+    active_ids = active(dimension(t, "products", ("product_id", "is_active"))).select("product_id")
+    held = order_lines(t, (), ("product_id",), since=add_months(as_of, -months),
+                       rule=status_in(F.col("order_status"), FULFILLED)).join(active_ids, "product_id")
+    items = basket_items(held, "order_id", "product_id")
+    item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
+    return association_metrics(pairs_from_arrays(items, min_pair_orders), item_counts, basket_count)
+
+
+def pair_association_metrics(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6, min_pair_orders: int = 5) -> DataFrame:
+    """Support, confidences and lift of every pair of active products bought
+    together in at least ``min_pair_orders`` recent fulfilled baskets."""
+    return _recent_rules(t, as_of, months, min_pair_orders).select(
+        F.col("item_a").alias("product_a_id"), F.col("item_b").alias("product_b_id"),
+        F.col("pair_count").cast("bigint").alias("times_purchased_together"),
+        F.col("a_n").cast("bigint").alias("product_a_individual_orders"),
+        F.col("b_n").cast("bigint").alias("product_b_individual_orders"),
+        "support_pct", "confidence_pct_a_to_b", "confidence_pct_b_to_a", "lift_score",
+    )
+
+
+def pair_cross_sell_opportunity(t: Tables, as_of=DEFAULT_AS_OF, months: int = 6,
+                                min_pair_orders: int = 5) -> DataFrame:
+    """Expected revenue from recommending B to buyers of A, per recent pair."""
+    return cross_sell_opportunity(_recent_rules(t, as_of, months, min_pair_orders), mean_unit_price(t)).select(
+        F.col("item_a").alias("product_a_id"), F.col("item_b").alias("product_b_id"),
+        "product_b_avg_price", "potential_revenue_opportunity",
+    )

@@ -68,6 +68,14 @@ def customer_order_summary(t: Tables, as_of=DEFAULT_AS_OF, statuses: Iterable[st
     )
 
 
+def customer_activity(t: Tables, as_of=DEFAULT_AS_OF, statuses: Iterable[str] | None = None) -> DataFrame:
+    """Annualized revenue, recency and lifecycle status per active customer
+    with a qualifying order (the activity part of the order summary)."""
+    return customer_order_summary(t, as_of, statuses).select(
+        "customer_id", "annualized_revenue", "days_since_last_order", "customer_status"
+    )
+
+
 def favorite_category(t: Tables, statuses: Iterable[str] | None = None) -> DataFrame:
     """Per customer: the category with the largest line spend over qualifying
     orders (ties to the smaller name), and that spend."""

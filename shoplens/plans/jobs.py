@@ -413,3 +413,22 @@ def nightly_report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from shoplens.plans.refresh import nightly_report_refresh
 
     return nightly_report_refresh(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+
+# Stages registered as queries of their own.
+
+def customer_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_activity(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def association_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.pair_association_metrics(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def cross_sell_opportunity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.pair_cross_sell_opportunity(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def trend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.category_trend_forecast(_tables(spark, data_dir), DEFAULT_AS_OF)

@@ -249,6 +249,18 @@ def trend_forecast(series: DataFrame, key: str, time: str, value: str, momentum:
     )
 
 
+def category_trend_forecast(t: Tables, as_of=DEFAULT_AS_OF, history_months: int = 18) -> DataFrame:
+    """The forecast stage over every month of the history (not only the last
+    year): moving averages, growth, forecast and seasonality per category."""
+    g = _monthly_groups(t, as_of, history_months)
+    f = trend_forecast(g, "category", "month", "_rev")
+    return f.select(
+        "month", "category", round_money(F.col("_rev")).alias("revenue"),
+        "moving_avg_3_month", "moving_avg_6_month", "mom_growth_pct", "yoy_growth_pct",
+        "forecast_next_month", "seasonality_index", "trend_direction", "forecast_confidence",
+    )
+
+
 def revenue_forecast(t: Tables, as_of=DEFAULT_AS_OF, history_months: int = 18, output_months: int = 12) -> DataFrame:
     """Revenue forecast per category and month of the last year from eighteen
     months of fulfilled sales."""
