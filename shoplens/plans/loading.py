@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.context import BROADCAST_ROW_LIMIT, materialize
 from shoplens.functions.numbers import computed_line_total, dec
 from shoplens.functions.text import folded
-from shoplens.model import ALLOWED_VALUES, FOREIGN_KEYS, SHOP_TABLES, primary_key
+from shoplens.model import ALLOWED_VALUES, FOREIGN_KEYS, SHOP_TABLES, primary_key, schema_of
 from shoplens.operators.versions import current_orders
 from shoplens.plans.checks import table_rules
 from shoplens.sources.store import write_version
@@ -89,10 +89,14 @@ def _with_reasons(df: DataFrame, table: str, conformed: dict[str, DataFrame], t_
     return result.select(*df.columns, "_reasons")
 
 
-def validate_and_load(t: Tables, tables=SHOP_TABLES, prefix: str = "clean_") -> DataFrame:
-    """Run the three steps on each table, store clean tables and the quarantine,
-    and return per-table counts: rows_read = rows_merged + rows_quarantined +
-    rows_loaded."""
+CLEAN_DATABASE = "shoplens_clean"
+
+
+def validate_and_load(t: Tables, tables=SHOP_TABLES, database: str = CLEAN_DATABASE) -> DataFrame:
+    """Run the three steps on each table, store the clean tables under their
+    canonical names in ``database`` with the ``quarantine`` table (table, key and
+    reasons of each rejected row), and return per-table counts:
+    rows_read = rows_merged + rows_quarantined + rows_loaded."""
     spark = t.spark
     read_counts = {name: t[name].count() for name in tables}
     conformed = {name: materialize(conform_step(merge_step(t[name], name), name)) for name in tables}
@@ -103,7 +107,7 @@ def validate_and_load(t: Tables, tables=SHOP_TABLES, prefix: str = "clean_") ->
         )
         bad = flagged.filter(F.size("_reasons") > 0)
         good = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
-        write_version(good, f"{prefix}{name}")
+        write_version(good.select(*schema_of(name).fieldNames()), name, database=database)
         key = (
             F.concat_ws("|", F.col("order_id").cast("string"), F.col("loaded_at").cast("string"))
             if name == "order_headers" else F.col(primary_key(name)).cast("string")
@@ -112,7 +116,7 @@ def validate_and_load(t: Tables, tables=SHOP_TABLES, prefix: str = "clean_") ->
         counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("_reasons") > 0).alias("q")).first()
         merged = read_counts[name] - counts["n"]
         summary.append((name, read_counts[name], merged, counts["q"], counts["n"] - counts["q"]))
-    write_version(reduce(DataFrame.unionByName, quarantined), f"{prefix}quarantine")
+    write_version(reduce(DataFrame.unionByName, quarantined), "quarantine", database=database)
     return spark.createDataFrame(
         summary, "table_name string, rows_read bigint, rows_merged bigint, rows_quarantined bigint, rows_loaded bigint"
     )

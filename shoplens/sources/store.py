@@ -24,11 +24,12 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def ensure_database(spark: SparkSession, root: str | None = None) -> str:
-    """Create the catalog database that holds stored tables, located under the store root."""
+def ensure_database(spark: SparkSession, root: str | None = None, database: str = DATABASE) -> str:
+    """Create a catalog database for stored tables, located under the store root."""
     root = root or store_root(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{root}/_catalog'")
-    return DATABASE
+    location = f"{root}/_catalog" if database == DATABASE else f"{root}/_catalog_{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    return database
 
 
 def version_path(root: str, name: str, as_of=None) -> str:
@@ -37,14 +38,15 @@ def version_path(root: str, name: str, as_of=None) -> str:
     return f"{root}/{name}{part}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> str:
+def publish(spark: SparkSession, name: str, path: str, partitioned: bool = False,
+            database: str = DATABASE) -> str:
     """Register the version at ``path`` as its own table and point the view
     ``name`` at it in one catalog step (``CREATE OR REPLACE VIEW``).
 
     Readers that resolved the previous version keep reading its files, which
     are left in place; new readers see the new version.
     """
-    database = ensure_database(spark)
+    database = ensure_database(spark, database=database)
     version = f"{name}__{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}"
     version_table = f"{database}.{_quote(version)}"
     spark.sql(f"CREATE TABLE {version_table} USING parquet LOCATION '{path}'")
@@ -61,6 +63,7 @@ def write_version(
     as_of=None,
     root: str | None = None,
     sort_within: Sequence[str] = (),
+    database: str = DATABASE,
 ) -> str:
     """Write ``df`` as a new version of table ``name`` and switch the name to it.
 
@@ -69,10 +72,10 @@ def write_version(
     """
     spark = df.sparkSession
     root = root or store_root(spark)
-    path = version_path(root, name, as_of)
+    path = version_path(root, name if database == DATABASE else f"{database}/{name}", as_of)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
-    return publish(spark, name, path)
+    return publish(spark, name, path, database=database)
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:

@@ -50,11 +50,16 @@ def test_constraint_duplicate_and_orphan_checks(spark, sf0001):
 
 def test_validate_and_load_accounts_for_every_row(spark, sf0001):
     t, _ = _with_injected(spark, sf0001)
-    summary = {r["table_name"]: r for r in validate_and_load(t, prefix="test_clean_").collect()}
+    summary = {r["table_name"]: r for r in validate_and_load(t, database="test_clean").collect()}
     for row in summary.values():
         assert row["rows_read"] == row["rows_merged"] + row["rows_quarantined"] + row["rows_loaded"]
     assert summary["customers"]["rows_quarantined"] >= 5
     assert summary["order_items"]["rows_quarantined"] >= 1
+    clean = spark.table("test_clean.customers")
+    assert clean.columns == t["customers"].columns
+    assert clean.count() == summary["customers"]["rows_loaded"]
+    reasons = spark.table("test_clean.quarantine").filter("table_name = 'customers'").collect()
+    assert len(reasons) == summary["customers"]["rows_quarantined"] and all(r["reasons"] for r in reasons)
 
 
 def test_surrogate_keys_are_consecutive(spark, sf0001):
