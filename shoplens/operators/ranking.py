@@ -1,18 +1,17 @@
 """Exact row numbers and tiles over a whole table without a single-partition window.
 
-A window with no ``PARTITION BY`` moves every row to one task. Here the sort
-key space is cut into ranges at sampled boundaries, each range is numbered by
-its own window, and every row adds the number of rows in all earlier ranges.
-The ranges split on the full sort key, including a unique tie-breaker, so a
-value shared by most rows is still spread over many ranges.
+A window with no ``PARTITION BY`` moves every row to one task. Here Spark's
+range partitioner cuts the sort-key space into ranges at sampled boundaries,
+each range is numbered by its own window, and every row adds the number of
+rows in all earlier ranges. The ranges split on the full sort key, including a
+unique tie-breaker, so a value shared by most rows is still spread over many
+ranges.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from shoplens.context import materialize
 # (column name, ascending). Ascending sorts NULLs first, descending NULLs last.
 SortKey = tuple[str, bool]
 
+# Most rows one window task numbers; larger inputs are split into ranges.
 ROWS_PER_RANGE = 5_000_000
-SAMPLES_PER_RANGE = 64
 
 
 def ntile(row_number: Column, n: Column | int, tiles: int) -> Column:
@@ -41,57 +40,6 @@ def ntile(row_number: Column, n: Column | int, tiles: int) -> Column:
     )
 
 
-def _literal(value, dtype) -> Column:
-    if isinstance(value, dt.datetime):
-        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(dtype)
-    if isinstance(value, dt.date):
-        return F.lit(value.isoformat()).cast(dtype)
-    if isinstance(value, float) and math.isnan(value):
-        return F.lit(float("nan")).cast(dtype)
-    if isinstance(value, Decimal):
-        return F.lit(value).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _before(col: Column, bound, dtype, ascending: bool) -> Column:
-    """True when ``col`` sorts strictly before the literal ``bound``."""
-    if bound is None:
-        return F.lit(False) if ascending else col.isNotNull()
-    lit = _literal(bound, dtype)
-    if ascending:
-        return col.isNull() | F.coalesce(col < lit, F.lit(False))
-    return F.coalesce(col > lit, F.lit(False))
-
-
-def _same(col: Column, bound, dtype) -> Column:
-    if bound is None:
-        return col.isNull()
-    return F.coalesce(col == _literal(bound, dtype), F.lit(False))
-
-
-def _key_before(df: DataFrame, keys: Sequence[SortKey], bound: Sequence) -> Column:
-    """Lexicographic "row key < boundary" over all sort keys."""
-    types = dict(df.dtypes)
-    result = F.lit(False)
-    for (name, asc), value in reversed(list(zip(keys, bound))):
-        col = F.col(name)
-        result = _before(col, value, types[name], asc) | (_same(col, value, types[name]) & result)
-    return result
-
-
-def _range_of(df: DataFrame, keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    """Index of the range a row falls in: the number of boundaries <= its key,
-    found by a balanced tree of comparisons."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_before(df, keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return search(0, len(bounds))
-
-
 def _order_cols(keys: Sequence[SortKey]) -> list[Column]:
     return [F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
 
@@ -102,50 +50,40 @@ def global_row_number(
     output: str = "row_number",
     rows_per_range: int | None = None,
     count: int | None = None,
-    checkpoint: bool = True,
 ) -> tuple[DataFrame, int]:
     """Add ``output``, the exact 1-based position of each row in the order of
     ``keys`` over the whole frame. Returns the frame and its row count.
 
-    The number of ranges is ``ceil(n / rows_per_range)``, so no window task
-    ever numbers more than about ``rows_per_range`` rows (default
-    ``ROWS_PER_RANGE``); a frame within that bound is numbered as one range,
-    in one task, without sampling. ``keys`` must determine a
-    total order (end with a unique column) for the numbering to be
-    deterministic.
+    The number of ranges is ``ceil(n / rows_per_range)`` (default
+    ``ROWS_PER_RANGE``), so no window task numbers more than about that many
+    rows; a frame within the bound is numbered as one range, in one task.
+    Larger frames are range-partitioned on the full sort key by Spark's range
+    partitioner, the range of each row is recorded and fixed by a checkpoint,
+    each range is numbered by its own window and offset by the sizes of the
+    ranges before it. ``keys`` must determine a total order (end with a unique
+    column) for the numbering to be deterministic.
     """
     n = df.count() if count is None else count
     if n == 0:
         return df.withColumn(output, F.lit(None).cast("bigint")), 0
     ranges = max(1, math.ceil(n / (rows_per_range or ROWS_PER_RANGE)))
-    names = [k for k, _ in keys]
-    bounds: list[tuple] = []
-    base = df
-    if ranges > 1:
-        base = materialize(df) if checkpoint else df
-        fraction = min(1.0, SAMPLES_PER_RANGE * ranges / n)
-        sample = base.select(*names).sample(False, fraction, seed=20240601)
-        picked = sample.orderBy(*_order_cols(keys)).collect()
-        if picked:
-            step = len(picked) / ranges
-            seen = set()
-            for j in range(1, ranges):
-                row = tuple(picked[min(len(picked) - 1, int(j * step))])
-                if row not in seen:
-                    seen.add(row)
-                    bounds.append(row)
-    bucketed = base.withColumn("_range", _range_of(base, keys, bounds))
-    if bounds:
-        sizes = {r["_range"]: r["count"] for r in bucketed.groupBy("_range").count().collect()}
-    else:
+    if ranges == 1:
+        ranged = df.withColumn("_range", F.lit(0))
         sizes = {0: n}
+    else:
+        # The checkpoint fixes each row's range: a second evaluation of the range
+        # shuffle could sample different boundaries.
+        ranged = materialize(
+            df.repartitionByRange(ranges, *_order_cols(keys)).withColumn("_range", F.spark_partition_id())
+        )
+        sizes = {r["_range"]: r["count"] for r in ranged.groupBy("_range").count().collect()}
     offsets, running = [], 0
-    for idx in range(len(bounds) + 1):
+    for idx in range(max(sizes) + 1):
         offsets.append(running)
         running += sizes.get(idx, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
     within = Window.partitionBy("_range").orderBy(*_order_cols(keys))
-    numbered = bucketed.withColumn(output, offset + F.row_number().over(within)).drop("_range")
+    numbered = ranged.withColumn(output, offset + F.row_number().over(within)).drop("_range")
     return numbered, n
 
 
@@ -155,11 +93,10 @@ def global_tiles(
     tiles: int,
     output: str,
     count: int | None = None,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``output`` = ``NTILE(tiles) OVER (ORDER BY keys)`` computed without a
     global window."""
-    numbered, n = global_row_number(df, keys, "_rn", count=count, checkpoint=checkpoint)
+    numbered, n = global_row_number(df, keys, "_rn", count=count)
     return numbered.withColumn(output, ntile(F.col("_rn"), n, tiles)).drop("_rn")
 
 

@@ -244,8 +244,7 @@ def _rfm_base(t: Tables, as_of) -> DataFrame:
 
 
 def _score(df: DataFrame, column: str, ascending: bool, output: str, n: int) -> DataFrame:
-    numbered, _ = global_row_number(df, [(column, ascending), ("customer_id", True)], "_rn",
-                                    count=n, checkpoint=n > ranking.ROWS_PER_RANGE)
+    numbered, _ = global_row_number(df, [(column, ascending), ("customer_id", True)], "_rn", count=n)
     return numbered.withColumn(output, ntile(F.col("_rn"), n, 5)).drop("_rn")
 
 
