@@ -65,8 +65,10 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     """Rename columns to snake_case and cast them to the table's canonical types.
 
     Flags given as 1/0 (numbers or text) or true/false become booleans; a
-    canonical column the input lacks is NULL (defaults are applied on insert or
-    by the validation job); input columns outside the schema are dropped.
+    value that does not convert becomes NULL (so the validation job reports
+    it instead of the load failing); a canonical column the input lacks is NULL
+    (defaults are applied on insert or by the validation job); input columns
+    outside the schema are dropped.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
@@ -82,7 +84,7 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
         if isinstance(field.dataType, T.BooleanType):
             text = F.lower(F.trim(col.cast("string")))
             col = F.when(text.isin("1", "true", "t", "yes"), True).when(text.isin("0", "false", "f", "no"), False)
-        cols.append(col.cast(field.dataType).alias(field.name))
+        cols.append(col.try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

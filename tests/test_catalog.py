@@ -17,7 +17,7 @@ def test_snake_case():
 def test_conform_and_append(spark):
     # Made-up supplier rows in another system's naming, with 1/0 flags.
     raw = spark.createDataFrame(
-        [(7, "Acme", "USA", "4.5", 1, "extra"), (8, "Beta", None, None, 0, "x")],
+        [(7, "Acme", "USA", "4.5", 1, "extra"), (8, "Beta", None, None, 0, "x"), (9, "Gamma", "UK", "n/a", 1, "")],
         "SupplierID int, SupplierName string, Country string, Rating string, IsActive int, Unused string",
     )
     got = conform_table(raw, "suppliers")
@@ -25,7 +25,8 @@ def test_conform_and_append(spark):
     rows = {r["supplier_id"]: r for r in got.collect()}
     assert rows[7]["is_active"] is True and rows[8]["is_active"] is False
     assert rows[7]["rating"] == Decimal("4.50") and rows[8]["contact_email"] is None
+    assert rows[9]["rating"] is None
     create_shop_tables(spark, "test_decl_")
     append_rows(raw, "suppliers", "test_decl_")
     append_rows(raw, "suppliers", "test_decl_")
-    assert spark.table("shoplens.test_decl_suppliers").count() == 4
+    assert spark.table("shoplens.test_decl_suppliers").count() == 6
