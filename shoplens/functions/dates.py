@@ -46,10 +46,6 @@ def ts_lit(value: str | dt.datetime | dt.date | None) -> Column:
     return F.lit(ts_text(value)).cast("timestamp_ntz")
 
 
-def date_lit(value: str | dt.datetime | dt.date) -> Column:
-    return F.lit(parse_ts(value).strftime("%Y-%m-%d")).cast("date")
-
-
 def add_months(value: str | dt.datetime | dt.date | None, months: int) -> dt.datetime:
     """Shift by calendar months, keeping the time of day and clamping the day to
     the end of a shorter month (as SQL interval arithmetic does)."""

@@ -27,11 +27,6 @@ from shoplens.sources.tables import Tables
 ITEM_COLUMNS = ("product_id", "quantity", "unit_price", "discount", "line_total")
 
 
-def at_least(num: Column, den: Column, threshold: int | str) -> Column:
-    """Exact ``num / den >= threshold`` for a positive ``den``."""
-    return num >= den * dec(threshold)
-
-
 def pct_at_least(new: Column, old: Column, threshold: int | str) -> Column:
     """Exact ``100 * (new - old) / old >= threshold`` for a positive ``old``."""
     return (new - old) * 100 >= old * dec(threshold)
