@@ -44,13 +44,20 @@ def _order_cols(keys: Sequence[SortKey]) -> list[Column]:
     return [F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
 
 
+def with_row_count(df: DataFrame, output: str = "_n") -> DataFrame:
+    """Attach the frame's row count to every row, computed in the same query
+    (a one-row aggregate, broadcast; Spark reuses the shared exchanges)."""
+    return df.crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias(output))))
+
+
 def global_row_number(
     df: DataFrame,
     keys: Sequence[SortKey],
     output: str = "row_number",
     rows_per_range: int | None = None,
     count: int | None = None,
-) -> tuple[DataFrame, int]:
+    max_rows: int | None = None,
+) -> tuple[DataFrame, int | Column]:
     """Add ``output``, the exact 1-based position of each row in the order of
     ``keys`` over the whole frame. Returns the frame and its row count.
 
@@ -62,7 +69,17 @@ def global_row_number(
     each range is numbered by its own window and offset by the sizes of the
     ranges before it. ``keys`` must determine a total order (end with a unique
     column) for the numbering to be deterministic.
+
+    ``max_rows``, a proven upper bound on the row count (for example the size
+    of the dimension the rows are keyed by), lets a frame within the per-task
+    bound be numbered without a separate counting job: the count is then
+    returned as the column ``_n`` of the result instead of an integer.
     """
+    if count is None and max_rows is not None and max_rows <= (rows_per_range or ROWS_PER_RANGE):
+        counted = with_row_count(df).withColumn("_range", F.lit(0))
+        within = Window.partitionBy("_range").orderBy(*_order_cols(keys))
+        numbered = counted.withColumn(output, F.row_number().over(within).cast("bigint")).drop("_range")
+        return numbered, F.col("_n")
     n = df.count() if count is None else count
     if n == 0:
         return df.withColumn(output, F.lit(None).cast("bigint")), 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.context import materialize
@@ -15,7 +15,7 @@ from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators import ranking
-from shoplens.operators.ranking import global_row_number, ntile, top_per_group
+from shoplens.operators.ranking import global_row_number, ntile, top_per_group, with_row_count
 from shoplens.plans.common import active, order_lines, orders, products, status_filter
 from shoplens.sources.tables import Tables
 
@@ -103,7 +103,8 @@ def customer_lifetime_value(t: Tables, as_of=DEFAULT_AS_OF, min_revenue=100) ->
         t, None, ("customer_id", "email", "first_name", "last_name", "country", "customer_segment")
     )
     ranked, n = global_row_number(
-        enriched, [("_revenue", False), ("customer_id", True)], output="revenue_rank"
+        enriched, [("_revenue", False), ("customer_id", True)], output="revenue_rank",
+        max_rows=t.active_count("customers"),
     )
     ranked = ranked.filter(F.col("_revenue") > dec(min_revenue))
     age = days_between(F.col("first_order_date"), as_of_col)
@@ -243,8 +244,17 @@ def _rfm_base(t: Tables, as_of) -> DataFrame:
     )
 
 
-def _score(df: DataFrame, column: str, ascending: bool, output: str, n: int) -> DataFrame:
-    numbered, _ = global_row_number(df, [(column, ascending), ("customer_id", True)], "_rn", count=n)
+def _score(df: DataFrame, column: str, ascending: bool, output: str, n) -> DataFrame:
+    """Quintile of ``column`` (ties by customer id) among ``n`` rows, where ``n``
+    is a count or a column holding it."""
+    keys = [(column, ascending), ("customer_id", True)]
+    if isinstance(n, int):
+        numbered, _ = global_row_number(df, keys, "_rn", count=n)
+    else:
+        within = Window.partitionBy(F.lit(0)).orderBy(
+            *[F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
+        )
+        numbered = df.withColumn("_rn", F.row_number().over(within))
     return numbered.withColumn(output, ntile(F.col("_rn"), n, 5)).drop("_rn")
 
 
@@ -252,11 +262,15 @@ def _rfm_scored(t: Tables, as_of, scoring: str) -> DataFrame:
     if scoring not in ("high_is_best", "low_is_best"):
         raise ValueError("scoring must be 'high_is_best' or 'low_is_best'")
     base = _rfm_base(t, as_of)
-    n = base.count()
     high = scoring == "high_is_best"
-    if n > ranking.ROWS_PER_RANGE:
-        # Large inputs are sampled and ranged three times; compute them once.
+    if t.active_count("customers") <= ranking.ROWS_PER_RANGE:
+        # Provably within one range: count in the same query, no extra job.
+        base = with_row_count(base)
+        n = F.col("_n")
+    else:
+        # Large inputs are ranged three times; compute them once.
         base = materialize(base)
+        n = base.count()
     scored = _score(base, "recency_days", True, "_r_tile", n)
     scored = _score(scored, "total_orders", high, "frequency_score", n)
     scored = _score(scored, "_spending", high, "monetary_score", n)
