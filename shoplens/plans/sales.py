@@ -49,12 +49,17 @@ def _fulfilled_lines(t: Tables, since) -> DataFrame:
     )
 
 
-def _period_groups(t: Tables, as_of) -> DataFrame:
+def _period_base(t: Tables, as_of) -> DataFrame:
+    """Fulfilled lines of the two compared years (since the month start 24 months back)."""
+    return _fulfilled_lines(t, add_months(month_start(as_of), -24))
+
+
+def _period_groups(t: Tables, as_of, base: DataFrame | None = None) -> DataFrame:
     """Unrounded period measures per category, sub-category and country, with
     share and ranks over all groups."""
     m = month_start(as_of)
     start_current, start_prior = add_months(m, -12), add_months(m, -24)
-    base = _fulfilled_lines(t, start_prior)
+    base = _period_base(t, as_of) if base is None else base
     date = F.col("order_date")
     current = date >= ts_lit(start_current)
     prior = (date >= ts_lit(start_prior)) & (date < ts_lit(start_current))
@@ -114,10 +119,16 @@ def period_comparison(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def top_products(t: Tables, as_of=DEFAULT_AS_OF, n: int = 1, months: int = 12) -> DataFrame:
+def top_products(t: Tables, as_of=DEFAULT_AS_OF, n: int = 1, months: int = 12,
+                 base: DataFrame | None = None) -> DataFrame:
     """The ``n`` best-selling product names per category by fulfilled revenue
-    over the trailing months (products sharing a name add up)."""
-    base = _fulfilled_lines(t, add_months(as_of, -months))
+    over the trailing months (products sharing a name add up). ``base`` may be
+    any fulfilled-lines frame covering that period; it is cut to the period."""
+    since = add_months(as_of, -months)
+    if base is None:
+        base = _fulfilled_lines(t, since)
+    else:
+        base = base.filter(F.col("order_date") >= ts_lit(since))
     revenue = base.groupBy("category", "product_name").agg(F.sum(line_value()).alias("_rev"))
     best = top_per_group(revenue, ["category"], [F.col("_rev").desc(), F.col("product_name").asc()], n,
                          output="product_rank")
@@ -132,8 +143,11 @@ def top_products(t: Tables, as_of=DEFAULT_AS_OF, n: int = 1, months: int = 12) -
 def sales_dashboard(t: Tables, as_of=DEFAULT_AS_OF, min_revenue=1000) -> DataFrame:
     """Sales dashboard: period comparison groups above ``min_revenue`` with mean
     price and discount, the category's top product and a growth tier."""
-    g = _period_groups(t, as_of).filter(round_money(F.col("_cur_rev")) > dec(min_revenue))
-    top = top_products(t, as_of, 1).filter(F.col("product_rank") == 1).drop("product_rank")
+    base = _period_base(t, as_of)
+    g = _period_groups(t, as_of, base).filter(round_money(F.col("_cur_rev")) > dec(min_revenue))
+    # The top-product period (12 months back from as_of) lies inside the two
+    # compared years, so both read the same lines once.
+    top = top_products(t, as_of, 1, base=base).filter(F.col("product_rank") == 1).drop("product_rank")
     cur, prior = F.col("_cur_rev"), F.col("_prior_rev")
     tier = (
         F.when((prior > 0) & pct_at_least(cur, prior, 20), "High Growth")
