@@ -187,8 +187,11 @@ def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _tables(spark, data_dir)
     folder_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    name = merge_into_current(t["order_headers"], f"current_orders_{folder_key}")
-    return spark.table(name)
+    from shoplens.streaming.orders import read_current
+
+    name = f"current_orders_{folder_key}"
+    merge_into_current(t["order_headers"], name)
+    return read_current(spark, name)
 
 
 def latest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,29 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shoplens.operators.versions import current_orders
-from shoplens.sources.store import DATABASE, _quote, ensure_database, write_version
+from shoplens.context import scratch_path
+from shoplens.sources.store import DATABASE, _quote
 
-ORDER_FIELDS = (
-    "order_id", "customer_id", "order_date", "total_amount", "shipping_cost", "tax_amount",
-    "order_status", "payment_method", "shipping_country", "loaded_at",
-)
 
-
-def merge_into_current(updates: DataFrame, name: str = "current_orders") -> str:
+def merge_into_current(updates: DataFrame, name: str = "current_orders", buckets: int | None = None) -> str:
     """Upsert a batch of order versions into the stored table ``name``.
 
-    The batch and the current table are combined and each order keeps its
-    latest ``loaded_at`` version; the result is written as a new version and the
-    name is switched to it. Replaying a batch, or applying batches out of
-    ``loaded_at`` order, leaves the same table. Returns the qualified name.
+    The table is partitioned by a hash bucket of ``order_id``; only the buckets
+    the batch touches are read, merged (each order keeps its latest
+    ``loaded_at`` version) and rewritten, after the merged rows are staged in a
+    fresh folder. Replaying a batch, or applying batches out of ``loaded_at``
+    order, leaves the same table. Returns the qualified name.
     """
-    spark = updates.sparkSession
-    ensure_database(spark)
-    batch = updates.select(*ORDER_FIELDS)
-    if spark.catalog.tableExists(f"{DATABASE}.{name}"):
-        existing = spark.table(f"{DATABASE}.{_quote(name)}").select(*ORDER_FIELDS)
-        merged = current_orders(existing.unionByName(batch))
-    else:
-        merged = current_orders(batch)
-    return write_version(merged.select(*ORDER_FIELDS), name)
+    from shoplens.streaming.orders import DEFAULT_BUCKETS, upsert_current
+
+    staging = scratch_path(updates.sparkSession, f"merge-{name}")
+    upsert_current(updates, 0, name, staging, buckets or DEFAULT_BUCKETS)
+    return f"{DATABASE}.{_quote(name)}"

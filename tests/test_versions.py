@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from shoplens.operators.versions import current_orders, merge_latest
 from shoplens.sources.feed import merge_into_current
-from shoplens.sources.store import read_stored
+from shoplens.streaming.orders import read_current
 
 SCHEMA = (
     "order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(12,2), "
@@ -50,6 +50,6 @@ def test_persistent_merge_is_idempotent(spark):
     merge_into_current(early, name)
     merge_into_current(late, name)
     merge_into_current(late, name)
-    got = read_stored(spark, name)
+    got = read_current(spark, name)
     assert got.count() == 3
     assert sorted(got.collect()) == sorted(current_orders(feed).collect())
