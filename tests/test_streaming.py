@@ -63,3 +63,37 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     streams.upsert_current(feed, 0, "test_replay_current", staging)
     streams.upsert_current(feed, 1, "test_replay_current", staging)
     assert sorted(streams.read_current(spark, "test_replay_current").collect()) == sorted(first)
+
+
+def test_batch_that_fails_mid_write_is_replayed_after_restart(spark, sf0001, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    files = _land_in_rounds(spark, sf0001, work)
+    shutil.copy(files[0], f"{landing}/feed-0.parquet")
+    streams.stream_monthly_revenue(spark, landing, "test_fail_cur", "test_fail_rollup", f"{work}/ck").awaitTermination()
+    shutil.copy(files[1], f"{landing}/feed-1.parquet")
+    real = streams._overwrite_partitions
+    calls = {"n": 0}
+
+    def crash_on_rollup(rows, table):
+        # Applies the current-orders rows, then fails before the rollup is written.
+        calls["n"] += 1
+        if table == "test_fail_rollup":
+            raise RuntimeError("simulated executor loss")
+        return real(rows, table)
+
+    monkeypatch.setattr(streams, "_overwrite_partitions", crash_on_rollup)
+    query = streams.stream_monthly_revenue(spark, landing, "test_fail_cur", "test_fail_rollup", f"{work}/ck")
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert calls["n"] >= 2
+    monkeypatch.setattr(streams, "_overwrite_partitions", real)
+    shutil.copy(files[2], f"{landing}/feed-2.parquet")
+    streams.stream_monthly_revenue(spark, landing, "test_fail_cur", "test_fail_rollup", f"{work}/ck").awaitTermination()
+    t = load_tables(spark, sf0001)
+    rollup = streams.read_rollup(spark, "test_fail_rollup")
+    want = batch.monthly_customer_revenue(t)
+    assert rollup.exceptAll(want).count() == 0 and want.exceptAll(rollup).count() == 0
