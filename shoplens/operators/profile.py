@@ -59,6 +59,7 @@ def column_profile(df: DataFrame) -> DataFrame:
             for field in fields
         ],
     )
+    # One row per column of the schema.
     return summary.join(F.broadcast(distinct), "column_name").select(
         "column_name", "row_count", "null_count", F.col("distinct_count").cast("bigint"), "min_value", "max_value",
         F.when(F.col("row_count") > 0, F.col("distinct_count") / F.col("row_count")).cast("double").alias("selectivity"),

@@ -40,6 +40,7 @@ def association_metrics(pairs: DataFrame, item_counts: DataFrame, basket_count:
     one-row total basket count."""
     a_counts = item_counts.select(F.col("item").alias("item_a"), F.col("item_baskets").alias("a_n"))
     b_counts = item_counts.select(F.col("item").alias("item_b"), F.col("item_baskets").alias("b_n"))
+    # ``basket_count`` is a single row.
     m = pairs.join(a_counts, "item_a").join(b_counts, "item_b").crossJoin(F.broadcast(basket_count))
     c, n, a_n, b_n = F.col("pair_count"), F.col("basket_count"), F.col("a_n"), F.col("b_n")
     return m.withColumns(

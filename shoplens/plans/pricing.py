@@ -102,7 +102,9 @@ def _price_context_raw(t: Tables, as_of) -> DataFrame:
     recent = order_lines(t, (), ("product_id",), since=add_days(as_of, -30),
                          rule=status_in(F.col("order_status"), FULFILLED))
     counts = recent.groupBy("product_id").agg(F.count(F.lit(1)).alias("_recent"))
-    return prods.join(F.broadcast(by_category), "category", "left").join(counts, "product_id", "left")
+    # One row per category of the catalogue.
+    by_category = broadcast_if_within(t, by_category, "products")
+    return prods.join(by_category, "category", "left").join(counts, "product_id", "left")
 
 
 def _context_columns() -> list[Column]:

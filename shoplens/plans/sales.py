@@ -21,7 +21,7 @@ from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import folded, status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
 from shoplens.operators.ranking import top_per_group
-from shoplens.plans.common import order_lines, orders, products
+from shoplens.plans.common import broadcast_if_within, order_lines, orders, products
 from shoplens.sources.tables import Tables
 
 ITEM_COLUMNS = ("product_id", "quantity", "unit_price", "discount", "line_total")
@@ -156,7 +156,8 @@ def sales_dashboard(t: Tables, as_of=DEFAULT_AS_OF, min_revenue=1000) -> DataFra
         .when((prior > 0) & pct_at_least(cur, prior, -20), "Declining")
         .otherwise("Significant Decline")
     )
-    return g.join(F.broadcast(top), "category", "left").select(
+    # At most one row per category of the catalogue.
+    return g.join(broadcast_if_within(t, top, "products"), "category", "left").select(
         *_period_columns(),
         round_money(F.col("_month_rev")).alias("current_month_revenue"),
         growth_pct(cur, prior).alias("yoy_revenue_growth_pct"),
