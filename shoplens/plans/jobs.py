@@ -400,10 +400,10 @@ def validate_and_load_tables_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def create_shop_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declares the shop tables and reports, per column, the NULLs of the given data."""
     from shoplens.sources.catalog import create_shop_tables
 
-    tune(spark)
-    return create_shop_tables(spark)
+    return create_shop_tables(spark, source=_tables(spark, data_dir))
 
 
 def materialize_customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:

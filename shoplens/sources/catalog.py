@@ -35,15 +35,41 @@ def table_ddl(table: str, prefix: str = "") -> str:
     return f"CREATE TABLE IF NOT EXISTS {DATABASE}.`{prefix}{table}` ({', '.join(cols)}) USING parquet"
 
 
-def create_shop_tables(spark: SparkSession, prefix: str = "") -> DataFrame:
-    """Create the nine empty shop tables (if absent) and describe their columns."""
+def create_shop_tables(spark: SparkSession, prefix: str = "", source=None) -> DataFrame:
+    """Create the nine empty shop tables (if absent) and describe their columns:
+    declared type, whether the declaration requires a value, and the default.
+
+    With ``source`` (a table bundle), each column also gets ``source_null_count``,
+    the NULLs the given data holds there: what a load must fill from a default
+    or reject (one aggregation pass per table).
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
     ensure_database(spark)
     rows = []
     for table in SHOP_TABLES:
         spark.sql(table_ddl(table, prefix))
+        required = {primary_key(table), *NOT_NULL_COLUMNS.get(table, ())}
         for col in spark.catalog.listColumns(f"{DATABASE}.{prefix}{table}"):
-            rows.append((table, col.name, col.dataType, col.nullable))
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
+            rows.append((table, col.name, col.dataType, col.name in required,
+                         COLUMN_DEFAULTS.get((table, col.name))))
+    declared = spark.createDataFrame(
+        rows, "table_name string, column_name string, data_type string, required boolean, default_value string"
+    )
+    if source is None:
+        return declared
+    counts = []
+    for table in SHOP_TABLES:
+        df = source[table]
+        stacked = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("source_null_count"))
+            for c in df.columns
+        ])
+        counts.append(df.agg(stacked.alias("_c")).select(F.inline("_c")).withColumn("table_name", F.lit(table)))
+    nulls = reduce(DataFrame.unionByName, counts)
+    return declared.join(nulls, ["table_name", "column_name"], "left")
 
 
 def snake_case(name: str) -> str:
