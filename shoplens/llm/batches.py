@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.context import scratch_path
+
 # Rows of one Arrow batch. Texts may be long, so batches hold few rows.
 BATCH_ROWS = 1000
 
@@ -53,3 +55,14 @@ def to_batch(columns: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
         c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, type=f.type) for f in schema
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared scratch folder, and read back.
+
+    For large intermediate tables that are read more than once: smaller than a
+    checkpoint, as safe against lost executors, and only needed columns are read.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
