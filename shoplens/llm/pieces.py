@@ -11,6 +11,7 @@ however long a word is.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -113,10 +114,14 @@ class PieceCodec:
         known = self.words
         if len(known) > CACHE_WORDS:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = np.array(self.encode_chunk(SPACE + word), np.int32).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+        found = list(map(known.get, words))
+        if None in found:
+            for i, word in enumerate(words):
+                if found[i] is None:
+                    if word not in known:
+                        known[word] = array("i", self.encode_chunk(SPACE + word)).tobytes()
+                    found[i] = known[word]
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, as the library's ``decode`` gives it."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -96,20 +97,37 @@ def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
     return Tokenizer.from_str(model), {}
 
 
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """A word in small letters, and the full stop or comma behind it, which is encoded apart from letters."""
+    if b"<|" in word:  # may be a special token, which is known in its own spelling only
+        return word, b""
+    word = word.lower()
+    if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
+        return word[:-1], word[-1:]
+    return word, b""
+
+
 def encode_batch(model: str, texts: list[bytes]) -> list[np.ndarray]:
     """Ids of each text. Words between ASCII spaces are encoded once and remembered.
 
-    This gives what encoding whole texts gives for tokenizers that drop white
-    space before they merge, because nothing then spans two words.
+    This gives what encoding whole texts gives for tokenizers that drop white space,
+    ignore case and split letters from marks before they merge.
     """
     tokenizer, known = _encoder(model)
     if len(known) > CACHE_WORDS:
         known.clear()
     split = [t.split() for t in texts]
-    new = list({w for words in split for w in words if w not in known})
+    parts = [list(map(known.get, words)) for words in split]
+    gaps = [i for i, found in enumerate(parts) if None in found]
+    stems = {w: _stem(w) for i in gaps for w, ids in zip(split[i], parts[i]) if ids is None}
+    new = list({part for pair in stems.values() for part in pair if part not in known})
     for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = np.array(found.ids, np.uint32).tobytes()
-    return [np.frombuffer(b"".join([known[w] for w in words]), np.uint32) for words in split]
+        known[word] = array("I", found.ids).tobytes()
+    for word, (stem, mark) in stems.items():
+        known[word] = known[stem] + known[mark]
+    for i in gaps:
+        parts[i] = [known[w] if ids is None else ids for w, ids in zip(split[i], parts[i])]
+    return [np.frombuffer(b"".join(found), np.uint32) for found in parts]
 
 
 def _filesystem(root: str) -> tuple[fs.FileSystem, str]:
