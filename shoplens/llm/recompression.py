@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.batches import arrow_schema_of, narrow, to_batch
 from shoplens.llm.hashing import mix
-from shoplens.llm.repeats import NO_ID, merged, repeated_ranges, with_place
+from shoplens.llm.repeats import NO_ID, id_of_place, merged, repeated_ranges, with_place
 
 WINDOW_WORDS = 35
 ROUNDS = 3
@@ -221,7 +221,7 @@ def remove_repeated_passages(
             columns = [list(c) for c in zip(*rows)] or [[], [], []]
             yield to_batch(dict(zip(schema.names, [ids, *columns])), schema)
 
-    joined = placed.join(ranges, ["place_id", "place_hash"], "left").select("doc_id", "text", "ranges")
+    joined = placed.join(ranges, ["place_id", "place_hash"], "left").select(id_of_place(), "text", "ranges")
     return joined.mapInArrow(cut, kind)
 
 

@@ -17,7 +17,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import BATCH_ROWS, arrow_schema_of, to_batch
@@ -50,9 +50,13 @@ class Finder(Protocol):
 
 
 def with_place(docs: DataFrame) -> DataFrame:
-    return docs.withColumns(
-        {"place_id": F.coalesce("doc_id", F.lit(NO_ID)), "place_hash": F.xxhash64("text")}
-    )
+    """``text``, ``place_id`` and ``place_hash``. The id is not kept beside its place, so that
+    all joins by place read one and the same shuffle of the texts; ``id_of_place`` gives it back."""
+    return docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("place_id"), F.xxhash64("text").alias("place_hash"))
+
+
+def id_of_place() -> Column:
+    return F.nullif("place_id", F.lit(NO_ID)).alias("doc_id")
 
 
 def _bytes(column: pa.Array) -> list[bytes]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.batches import arrow_schema_of, narrow, to_batch
 from shoplens.llm.hashing import eight_bytes, mix
-from shoplens.llm.repeats import merged, repeated_ranges, with_place
+from shoplens.llm.repeats import id_of_place, merged, repeated_ranges, with_place
 
 LENGTH = 100
 # Bytes whose hash makes a position a landmark.
@@ -158,7 +158,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "
                 out["kept"].append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield to_batch(out, schema)
 
-    joined = placed.join(ranges, ["place_id", "place_hash"], "left").select("doc_id", "text", "ranges")
+    joined = placed.join(ranges, ["place_id", "place_hash"], "left").select(id_of_place(), "text", "ranges")
     return joined.mapInArrow(cut, kind)
 
 
