@@ -19,7 +19,8 @@ def _text(col, dtype: T.DataType):
     """A value as plain text: decimals in plain notation, booleans true/false,
     timestamps as ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.regexp_replace(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"), r"\.0{6}$", "")
+        text = col.cast("string")  # unlike date_format, moves no zoneless time through the session's zone
+        return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
     if isinstance(dtype, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     return col.cast("string")

@@ -29,10 +29,12 @@ def approx_percentiles(df: DataFrame, column: str, percentiles=range(101), accur
 
 def approx_top_items(df: DataFrame, column: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent values with estimated counts, from a frequent-items
-    sketch tracking ``tracked`` candidates (count error at most n/tracked)."""
+    sketch tracking ``tracked`` candidates (count error at most n/tracked). Equal
+    counts are ranked by value."""
     top = df.agg(F.expr(f"approx_top_k({column}, {int(k)}, {int(tracked)})").alias("_top"))
-    return top.select(F.posexplode("_top")).select(
+    ranked = F.array_sort(F.transform("_top", lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("item"))))
+    return top.select(F.posexplode(ranked)).select(
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("col.item").alias("item"),
-        F.col("col.count").cast("bigint").alias("approx_count"),
+        (-F.col("col.less")).cast("bigint").alias("approx_count"),
     )

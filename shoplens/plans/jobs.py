@@ -348,9 +348,9 @@ def unnest_large_quantity_lines_job(spark: SparkSession, data_dir: str) -> DataF
     return catalogue.unnest_large_quantity_lines(nested)
 
 
-# Streaming over the feed folder (the feed file of ``data_dir`` is the arriving input).
+# Streaming over the order feed: the files, or folders of files, that this pattern names in ``data_dir``.
 
-FEED_GLOB = "order_headers*.parquet"
+FEED = "order_headers*.parquet"
 
 
 def stream_ingest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +360,7 @@ def stream_ingest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tune(spark)
     work = scratch_path(spark, "stream-ingest")
-    ingest_orders(spark, data_dir, f"{work}/target", f"{work}/checkpoint", FEED_GLOB).awaitTermination()
+    ingest_orders(spark, f"{data_dir}/{FEED}", f"{work}/target", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(schema_of("order_headers")).parquet(f"{work}/target")
 
 
@@ -373,7 +373,7 @@ def stream_current_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     table = f"current_orders_stream_{uuid.uuid4().hex[:8]}"
     work = scratch_path(spark, "stream-current")
-    stream_current_orders(spark, data_dir, table, work, FEED_GLOB).awaitTermination()
+    stream_current_orders(spark, f"{data_dir}/{FEED}", table, work).awaitTermination()
     return read_current(spark, table)
 
 
@@ -386,8 +386,7 @@ def stream_monthly_customer_revenue_job(spark: SparkSession, data_dir: str) -> D
     tune(spark)
     suffix = uuid.uuid4().hex[:8]
     work = scratch_path(spark, "stream-rollup")
-    stream_monthly_revenue(spark, data_dir, f"current_orders_{suffix}", f"monthly_revenue_{suffix}", work,
-                           file_glob=FEED_GLOB).awaitTermination()
+    stream_monthly_revenue(spark, f"{data_dir}/{FEED}", f"current_orders_{suffix}", f"monthly_revenue_{suffix}", work).awaitTermination()
     return read_rollup(spark, f"monthly_revenue_{suffix}")
 
 
