@@ -18,3 +18,16 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
     for step in (1, 2, 4):
         out = out[:-step] | (out[step:] << np.uint64(8 * step))
     return out[: len(text)]
+
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the values in each range, from one running sum. Values must be hashes themselves."""
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.r_[np.uint64(1), np.full(len(values), base, np.uint64)])
+
+    sums = np.r_[np.uint64(0), np.cumsum(values * powers(_BASE)[:-1])]
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE)[starts] + (ends - starts).astype(np.uint64))

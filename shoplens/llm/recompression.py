@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import arrow_schema_of, narrow, to_batch
-from shoplens.llm.hashing import mix
+from shoplens.llm.hashing import mix, range_hashes
 from shoplens.llm.repeats import NO_ID, id_of_place, merged, repeated_ranges, with_place
 
 WINDOW_WORDS = 35
@@ -112,6 +112,8 @@ def _least(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 class WordRepeats:
     """Finds runs of a certain number of words that occur more than once."""
 
+    keeps_first = False
+
     def __init__(self, window: int = WINDOW_WORDS):
         self.window = window
 
@@ -145,7 +147,8 @@ class WordRepeats:
         first = np.flatnonzero((chosen >= 0) & change)
         change = np.r_[np.flatnonzero(change), len(text)]
         ends = change[np.searchsorted(change, first, "right")]
-        return text[first], name[first], first - starts[text[first]], ends - first
+        content = range_hashes(levels[0].name, first, ends + self.window - 1)
+        return text[first], name[first], content, first - starts[text[first]], ends - first
 
     def _name(self, symbols: Symbols, symbol: np.ndarray, level: int, windows: np.ndarray, beside: np.ndarray) -> np.ndarray:
         """Names that also stand for the words beside the symbol, a third of a window of them.

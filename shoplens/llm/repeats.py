@@ -3,8 +3,11 @@
 Comparing all windows would shuffle many times the corpus. Instead each window is
 assigned to a landmark inside it, chosen by the window's content alone, so that
 equal windows always share their landmark's name. Only landmarks whose name occurs
-again are looked at closer: the stretch of text that holds a landmark's windows
-goes to the task of its name, where a finder compares the windows.
+again are looked at closer, by the stretch of text that holds a landmark's windows.
+Stretches with equal content are combined by their hashes, so copied text is not
+sent around for every copy. One stretch of each content goes to the task of its name
+if other contents share the name, and a finder compares their windows there. (The
+windows of one stretch all differ, as each has the landmark at another distance.)
 
 A window's place is its document's id, then its text's hash, then its start. Rows
 equal in id and text are one document; rows without an id come first.
@@ -32,9 +35,10 @@ class Finder(Protocol):
     """What distinguishes one search for repeats from another. Units are bytes or words."""
 
     window: int
+    keeps_first: bool  # whether the first occurrence of a window is no repeat
 
-    def landmarks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text, name, first window, number of windows) of each landmark with windows."""
+    def landmarks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text, name, hash of the stretch, first window, number of windows) of each landmark with windows."""
 
     def stretches(self, text: bytes, starts: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """What must be equal for so many windows from each start to be equal."""
@@ -42,10 +46,10 @@ class Finder(Protocol):
     def repeated(
         self, names: np.ndarray, stretches: list[bytes], places: np.ndarray, copied: np.ndarray
     ) -> list[np.ndarray]:
-        """Per distinct stretch, which windows of its first occurrence are repeats.
+        """Per stretch, which of its windows are repeats.
 
-        ``places`` has rows (id, text hash, start); ``copied`` says whether the
-        stretch itself occurs again. All stretches of a name come together.
+        ``places`` has rows (id, text hash, start). ``copied`` says that the whole
+        stretch is known to be a repeat. All stretches of a name come together.
         """
 
 
@@ -70,7 +74,7 @@ def repeated_ranges(placed: DataFrame, finder: Finder) -> DataFrame:
     """
     placed.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     key = ["place_id", "place_hash"]
-    marks_kind = "name long, place_id long, place_hash long, start int, windows int"
+    marks_kind = "name long, content long, place_id long, place_hash long, start int, windows int"
     marks_schema = arrow_schema_of(placed, marks_kind)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,33 +84,54 @@ def repeated_ranges(placed: DataFrame, finder: Finder) -> DataFrame:
             ends = np.cumsum([0] + [len(t) for t in texts])
             cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + STEP_BYTES, STEP_BYTES)))
             for a, b in zip(cuts, [*cuts[1:], len(texts)]):
-                text, name, start, windows = finder.landmarks(texts[a:b])
+                text, name, content, start, windows = finder.landmarks(texts[a:b])
                 yield to_batch(
-                    {"name": name.view(np.int64), "place_id": ids[a:b][text], "place_hash": hashes[a:b][text],
-                     "start": start.astype(np.int32), "windows": windows.astype(np.int32)},
+                    {"name": name.view(np.int64), "content": content.view(np.int64),
+                     "place_id": ids[a:b][text], "place_hash": hashes[a:b][text], "start": start.astype(np.int32),
+                     "windows": windows.astype(np.int32)},
                     marks_schema,
                 )
 
     marks = placed.select("text", *key).mapInArrow(mark, marks_kind)
-    # A name's rows are few beside all rows, as each document has many landmarks.
-    again = marks.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("n > 1")
-    wanted = again.groupBy(*key).agg(F.collect_list(F.struct("name", "start", "windows")).alias("marks"))
-    stretch_kind = "name long, stretch binary, place_id long, place_hash long, start int, windows int"
+    of_name, alike = Window.partitionBy("name"), Window.partitionBy("name", "content")
+    again = marks.withColumns({
+        "n": F.count("*").over(of_name),
+        "varied": F.min("content").over(of_name) != F.max("content").over(of_name),
+    }).filter("n > 1")
+    place = F.struct(*key, "start")
+    again = again.withColumns({"first": F.min(place).over(alike), "last": F.max(place).over(alike)})
+    copied = F.col("first") != (place if finder.keeps_first else F.col("last"))
+    compared = F.when(F.col("varied") & (place == F.col("first")), F.col("name"))
+    wanted = (
+        again.select(*key, compared.alias("name"), "start", "windows", copied.alias("copied"))
+        .filter("copied or name is not null")
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("name", "start", "windows", "copied")).alias("marks"))
+    )
+    stretch_kind = "name long, stretch binary, place_id long, place_hash long, start int, windows int, copied boolean"
     stretch_schema = arrow_schema_of(placed, stretch_kind)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches to compare, and without a stretch the ranges (start, windows) that copies cover."""
         for batch in batches:
             ends = np.r_[0, np.cumsum(batch.column(3).value_lengths().to_numpy())]
             found = batch.column(3).flatten()
-            name, start, windows = (found.field(i).to_numpy() for i in range(3))
+            sent = found.field(0).is_valid().to_numpy(zero_copy_only=False)
+            name = found.field(0).fill_null(0).to_numpy()
+            start, windows = (found.field(i).to_numpy() for i in (1, 2))
+            copied = found.field(3).to_numpy(zero_copy_only=False)
             ids, hashes = (batch.column(i).to_numpy() for i in (1, 2))
             for i, text in enumerate(_bytes(batch.column(0))):
-                own = slice(ends[i], ends[i + 1])
-                size = ends[i + 1] - ends[i]
+                own = np.arange(ends[i], ends[i + 1])
+                go, known = own[sent[own]], own[copied[own]]
+                low, high = _covered(start[known], start[known] + windows[known] + finder.window - 1)
+                stretches = finder.stretches(text, start[go], windows[go]) if len(go) else []
+                size = len(go) + len(low)
                 yield to_batch(
-                    {"name": name[own], "stretch": finder.stretches(text, start[own], windows[own]),
+                    {"name": np.r_[name[go], np.full(len(low), hashes[i])], "stretch": stretches + [None] * len(low),
                      "place_id": np.full(size, ids[i]), "place_hash": np.full(size, hashes[i]),
-                     "start": start[own], "windows": windows[own]},
+                     "start": np.r_[start[go], low], "windows": np.r_[windows[go], high - low],
+                     "copied": np.r_[copied[go], np.zeros(len(low), bool)]},
                     stretch_schema,
                 )
 
@@ -118,53 +143,49 @@ def repeated_ranges(placed: DataFrame, finder: Finder) -> DataFrame:
         for rows in _compare(batches, finder):
             yield to_batch(dict(zip(range_schema.names, rows)), range_schema)
 
-    ranges = stretches.repartition("name").sortWithinPartitions("name", "stretch", *key, "start").mapInArrow(compare, range_kind)
+    ranges = stretches.repartition("name").sortWithinPartitions("name", *key, "start").mapInArrow(compare, range_kind)
     return ranges.groupBy(*key).agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], finder: Finder) -> Iterator[tuple[list, list, list, list]]:
-    """Ranges covered by repeats, from stretches sorted by name, stretch and place.
+def _covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges in order, with those that touch joined."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return starts[np.r_[0, apart + 1][: len(starts)]], ends[np.r_[apart, len(ends) - 1][: len(ends)]]
 
-    Copies of a stretch follow each other and are repeats as a whole, so only its
-    first occurrence is kept in memory.
-    """
-    firsts: list[tuple] = []
-    copied: list[bool] = []
+
+def _compare(batches: Iterator[pa.RecordBatch], finder: Finder) -> Iterator[tuple[list, list, list, list]]:
+    """Ranges covered by repeats, from stretches sorted by name and place."""
+    rows: list[tuple] = []
     held = 0
 
-    def settle(kept: int) -> Iterator[tuple[list, list, list, list]]:
-        rows = firsts[:kept]
-        if not rows:
-            return
-        places = np.array([r[2:5] for r in rows], np.int64)
-        flags = finder.repeated(
-            np.array([r[0] for r in rows], np.int64), [r[1] for r in rows], places, np.array(copied[:kept])
-        )
+    def settle() -> tuple[list, list, list, list]:
         out: tuple[list, list, list, list] = ([], [], [], [])
-        for (place_id, place_hash, start), flag in zip(places.tolist(), flags):
-            edges = np.flatnonzero(np.diff(np.r_[False, flag, False])).tolist()
-            for a, b in zip(edges[::2], edges[1::2]):
-                for column, value in zip(out, (place_id, place_hash, start + a, start + b + finder.window - 1)):
-                    column.append(value)
-        yield out
+        if rows:
+            places = np.array([r[2:5] for r in rows], np.int64)
+            names, copied = np.array([r[0] for r in rows], np.int64), np.array([r[6] for r in rows])
+            flags = finder.repeated(names, [r[1] for r in rows], places, copied)
+            for (place_id, place_hash, start), flag in zip(places.tolist(), flags):
+                edges = np.flatnonzero(np.diff(np.r_[False, flag, False])).tolist()
+                for a, b in zip(edges[::2], edges[1::2]):
+                    for column, value in zip(out, (place_id, place_hash, start + a, start + b + finder.window - 1)):
+                        column.append(value)
+        return out
 
     for batch in batches:
-        whole: tuple[list, list, list, list] = ([], [], [], [])
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if firsts and firsts[-1][0] == row[0] and firsts[-1][1] == row[1]:
-                if firsts[-1][2:5] != row[2:5]:
-                    copied[-1] = True
-                    for column, value in zip(whole, (row[2], row[3], row[4], row[4] + row[5] + finder.window - 1)):
-                        column.append(value)
-                continue
-            if held > STEP_BYTES and firsts[-1][0] != row[0]:
-                yield from settle(len(firsts))
-                firsts, copied, held = [], [], 0
-            firsts.append(row)
-            copied.append(False)
+        known = batch.filter(batch.column(1).is_null())
+        start, size = (known.column(i).to_numpy() for i in (4, 5))
+        yield known.column(2), known.column(3), start, start + size
+        for row in zip(*(c.to_pylist() for c in batch.filter(batch.column(1).is_valid()).columns)):
+            if rows and rows[-1][0] == row[0] and rows[-1][2:5] == row[2:5]:
+                continue  # the same document, given twice
+            if held > STEP_BYTES and rows[-1][0] != row[0]:
+                yield settle()
+                rows, held = [], 0
+            rows.append(row)
             held += len(row[1])
-        yield whole
-    yield from settle(len(firsts))
+    yield settle()
 
 
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

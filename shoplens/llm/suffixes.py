@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import arrow_schema_of, narrow, to_batch
-from shoplens.llm.hashing import eight_bytes, mix
+from shoplens.llm.hashing import eight_bytes, mix, range_hashes
 from shoplens.llm.repeats import id_of_place, merged, repeated_ranges, with_place
 
 LENGTH = 100
@@ -66,6 +66,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 class ByteRepeats:
     """Finds byte strings of a certain length that also start earlier."""
 
+    keeps_first = True
+
     def __init__(self, length: int = LENGTH):
         if length < LANDMARK_BYTES:
             raise ValueError(f"length must be at least {LANDMARK_BYTES}")
@@ -77,7 +79,8 @@ class ByteRepeats:
         text = np.frombuffer(b"".join(texts), np.uint8)
         count = len(text) - self.window + 1
         if count <= 0:
-            return (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+            none = np.empty(0, np.int64)
+            return none, none.view(np.uint64), none.view(np.uint64), none, none
         eight = eight_bytes(text)
         name = np.zeros(len(text) - LANDMARK_BYTES + 1, np.uint64)
         for step in range(0, LANDMARK_BYTES, 8):
@@ -97,7 +100,8 @@ class ByteRepeats:
         first = np.flatnonzero(valid & np.r_[True, (np.diff(chosen) != 0) | (np.diff(owner) != 0)])
         stop = np.r_[np.flatnonzero(~valid), count]
         ends = np.minimum(np.r_[first[1:], count], stop[np.searchsorted(stop, first)])
-        return owner[first], name[chosen[first]], first - starts[owner[first]], ends - first
+        content = range_hashes(name, first, ends + self.window - LANDMARK_BYTES)
+        return owner[first], name[chosen[first]], content, first - starts[owner[first]], ends - first
 
     def stretches(self, text, starts, counts):
         more = self.window - 1

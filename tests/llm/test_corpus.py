@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import sentencepiece
@@ -74,6 +75,43 @@ def test_repeated_passages_keep_no_occurrence(odd_docs, no_docs):
     assert recompression.remove_repeated_passages(no_docs).count() == 0
 
 
+def _made_up_copies(spark):
+    """Made-up texts cut from few passages, so that copies, overlaps and runs of one word abound."""
+    rng = np.random.default_rng(5)
+    passages = [" ".join(f"w{w}" for w in rng.integers(0, 30, 70)) for _ in range(6)] + ["same " * 60]
+    texts = []
+    for _ in range(60):
+        parts = [passages[k].split()[a : a + n] for k, a, n in zip(rng.integers(0, 7, 3), rng.integers(0, 30, 3), rng.integers(5, 60, 3))]
+        texts.append(" ".join(w for p in parts for w in p))
+    rows = [*enumerate(texts + texts[:5]), (0, texts[0]), (70, None)]
+    return rows, spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+
+
+def test_repeated_bytes_equal_brute_force(spark):
+    rows, docs = _made_up_copies(spark)
+    seen, want = set(), {}
+    for doc_id, text in dict(rows).items():
+        raw = (text or "").encode()
+        gone = set()
+        for i in range(len(raw) - 99):
+            if raw[i : i + 100] in seen:
+                gone.update(range(i, i + 100))
+            seen.add(raw[i : i + 100])
+        want[doc_id] = bytes(b for i, b in enumerate(raw) if i not in gone)
+    got = suffixes.remove_repeated_bytes(docs).collect()
+    assert len(got) == len(rows) and all(bytes(r.kept) == want[r.doc_id] for r in got)
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rows, docs = _made_up_copies(spark)
+    words = {i: (t or "").split() for i, t in dict(rows).items()}
+    windows = [(i, k, tuple(w[k : k + 35])) for i, w in words.items() for k in range(len(w) - 34)]
+    count = Counter(w for _, _, w in windows)
+    gone = {(i, k + j) for i, k, w in windows if count[w] > 1 for j in range(35)}
+    for r in recompression.remove_repeated_passages(docs).collect():
+        assert (r.kept or "").split() == [w for k, w in enumerate(words[r.doc_id]) if (r.doc_id, k) not in gone]
+
+
 def test_base_score_and_empty_corpus(odd_docs, no_docs):
     rows = language_model.score_texts(odd_docs).collect()
     assert len(rows) == 9 and all(np.isfinite(r.score) and r.n_tokens > 0 for r in rows)
