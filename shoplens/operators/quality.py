@@ -4,6 +4,8 @@ of two versions of a keyed result."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,25 +66,24 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
     )
 
 
-def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str, tolerance) -> DataFrame:
-    """Keys missing on either side, and keys whose value differs by more than
-    ``tolerance`` or in nullness. Keys compare NULL-safely."""
-    lft = left.select(*keys, F.col(value).alias("left_value")).withColumn("_in_left", F.lit(True))
-    rgt = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(value).alias("right_value")).withColumn(
-        "_in_right", F.lit(True)
-    )
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    joined = lft.join(rgt, cond, "full_outer")
+def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str], tolerance) -> DataFrame:
+    """Keys missing on either side, and keys for which any of ``values`` differs by more
+    than ``tolerance`` or in nullness, with both sides' values as ``left_<value>`` and
+    ``right_<value>``. Keys compare NULL-safely."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys],
+                         *[F.col(v).alias(f"{name}_{v}") for v in values], F.lit(True).alias(f"_in_{name}"))
+
+    same_key = reduce(and_, [F.col(f"_left_{k}").eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    pairs = [(F.col(f"left_{v}"), F.col(f"right_{v}")) for v in values]
+    differs = reduce(or_, [
+        (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > F.lit(tolerance), F.lit(False)) for a, b in pairs
+    ])
     status = (
-        F.when(F.col("_in_right").isNull(), "only_left")
-        .when(F.col("_in_left").isNull(), "only_right")
-        .when(F.col("left_value").isNull() != F.col("right_value").isNull(), "value_diff")
-        .when(F.abs(F.col("left_value") - F.col("right_value")) > F.lit(tolerance), "value_diff")
+        F.when(F.col("_in_right").isNull(), "only_left").when(F.col("_in_left").isNull(), "only_right")
+        .when(differs, "value_diff")
     )
-    return joined.withColumn("status", status).filter(F.col("status").isNotNull()).select(
-        *[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys],
-        "status", "left_value", "right_value",
+    joined = side(left, "left").join(side(right, "right"), same_key, "full_outer").withColumn("status", status)
+    return joined.filter(F.col("status").isNotNull()).select(
+        *[F.coalesce(f"_left_{k}", f"_right_{k}").alias(k) for k in keys], "status", *[c for pair in pairs for c in pair],
     )

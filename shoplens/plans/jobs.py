@@ -194,6 +194,10 @@ def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, name)
 
 
+def order_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_status_history(_tables(spark, data_dir))
+
+
 def latest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.latest_orders(_tables(spark, data_dir))
 
@@ -225,6 +229,10 @@ def usage_cost_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_cost_rollup(_tables(spark, data_dir), DEFAULT_AS_OF)
 
 
+def materialization_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.materialization_candidates(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
 def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_distinct_customers(_tables(spark, data_dir))
 

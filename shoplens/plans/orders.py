@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_first_day, ts_lit
+from shoplens.functions.text import folded
+from shoplens.model import ORDER_STATUSES
 from shoplens.operators.running import running_sum
 from shoplens.operators.versions import current_orders
 from shoplens.sources.tables import Tables
@@ -24,6 +26,25 @@ def merge_order_updates(t: Tables) -> DataFrame:
     return current_orders(t["order_headers"]).select(*ORDER_FIELDS)
 
 
+def order_status_history(t: Tables) -> DataFrame:
+    """Every version of every order, with the status it brought and how long that lasted.
+
+    Replayed rows count once. ``valid_to`` is when the next version was loaded, NULL
+    for the current one. Statuses are given their usual spelling; unknown ones stay.
+    """
+    status = F.coalesce(*[F.when(folded(F.col("order_status")) == s.lower(), s) for s in ORDER_STATUSES], "order_status")
+    # Partitioned by order first, so that one shuffle serves both the grouping and the window.
+    versions = (
+        t["order_headers"].select("order_id", "loaded_at", status.alias("order_status")).repartition("order_id")
+        .groupBy("order_id", "loaded_at").agg(F.min("order_status").alias("order_status"))
+    )
+    by_time = Window.partitionBy("order_id").orderBy("loaded_at")
+    return versions.select(
+        "order_id", F.row_number().over(by_time).alias("version"), "order_status",
+        F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_time).alias("valid_to"),
+    ).withColumn("seconds_in_status", (F.col("valid_to") - F.col("valid_from")).cast("interval second").cast("bigint"))
+
+
 def latest_orders(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` current orders with the latest order date (ties by order id
     descending), ranked from 1. Planned as a per-task top-k and a final merge."""

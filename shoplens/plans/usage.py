@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import add_days, ts_lit
@@ -37,3 +39,31 @@ def usage_cost_rollup(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30, price_per_
         "query_date", "user_email", F.col("query_count").cast("bigint"),
         tb.alias("tb_processed"), (tb * F.lit(float(price_per_tb))).alias("estimated_cost_usd"),
     )
+
+
+def query_shape(text: Column) -> Column:
+    """Query text without comments, with ``?`` for quoted text and numbers, single spaces and lower-case letters."""
+    for pattern, instead in ((r"(?s)/\*.*?\*/", " "), ("'[^']*'", "?"), ("[0-9]+", "?"), (r"[ \t\r\n]+", " ")):
+        text = F.regexp_replace(text, pattern, instead)
+    return _lower_ascii(F.trim(text))
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def materialization_candidates(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30, min_runs: int = 2,
+                               price_per_tb: float = 5.0) -> DataFrame:
+    """Queries run at least ``min_runs`` times but for their literals, with users and cost:
+    those whose results may be worth storing."""
+    jobs = t["query_jobs"].filter(
+        (F.col("job_type") == "QUERY") & (F.col("creation_time") >= ts_lit(add_days(as_of, -days)))
+    )
+    shapes = jobs.groupBy(query_shape(F.col("query_text")).alias("query_shape")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_distinct(_lower_ascii(F.col("user_email"))).alias("users"),
+        (F.coalesce(F.sum("total_bytes_processed"), F.lit(0)).cast("double") / F.lit(1e12)).alias("tb_processed"),
+    )
+    return shapes.filter(F.col("runs") >= min_runs).withColumn(
+        "estimated_cost_usd", F.col("tb_processed") * F.lit(float(price_per_tb))
+    )

@@ -74,5 +74,12 @@ def test_reconcile_reports_each_difference(spark):
                                   (4, "a", None), (5, "a", Decimal("5.00"))], schema)
     right = spark.createDataFrame([(1, "a", Decimal("1.01")), (2, "a", Decimal("2.50")), (3, None, Decimal("3.00")),
                                    (4, "a", Decimal("4.00")), (6, "a", Decimal("6.00"))], schema)
-    got = {(r["k"], r["status"]) for r in reconcile(left, right, ["k", "m"], "v", Decimal("0.01")).collect()}
+    got = {(r["k"], r["status"]) for r in reconcile(left, right, ["k", "m"], ["v"], Decimal("0.01")).collect()}
     assert got == {(2, "value_diff"), (4, "value_diff"), (5, "only_left"), (6, "only_right")}
+
+
+def test_reconcile_compares_every_value_column(spark):
+    left = spark.createDataFrame([(1, 2.0, 3), (2, 2.0, 3)], "k int, revenue double, orders int")
+    right = spark.createDataFrame([(1, 2.0, 4), (2, 2.0, 3)], "k int, revenue double, orders int")
+    found = reconcile(left, right, ["k"], ["revenue", "orders"], 0.01).collect()
+    assert [(r.k, r.status, r.left_orders, r.right_orders) for r in found] == [(1, "value_diff", 3, 4)]
