@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -37,12 +38,37 @@ def test_near_duplicate_groups(odd_docs, no_docs):
 def test_pieces_equal_the_library(odd_docs, no_docs):
     library, codec = sentencepiece.SentencePieceProcessor(model_file=PIECES), pieces.codec(pieces.read_model(PIECES))
     for text in ["", " ", "a  b ", "▁x", "naïve 門\n😀", "aaaa" * 50, "<s> </s>"]:
-        ids = codec.encode(text).tolist()
+        ids = codec.encode([text])[0].tolist()
         assert ids == library.encode(text) and codec.decode(ids) == library.decode(ids)
     assert pieces.round_trip_digests(odd_docs, PIECES).count() == 9
     assert pieces.round_trip_digests(no_docs, PIECES).count() == 0
 
 
+def test_words_encoded_together_equal_the_library():
+    library, codec = sentencepiece.SentencePieceProcessor(model_file=PIECES), pieces.codec(pieces.read_model(PIECES))
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abeinrst  ▁é\n門😀", k=rng.randint(1, 120))) for _ in range(1000)]
+    assert [ids.tolist() for ids in codec.encode(texts)] == library.encode(texts)
+
+
+def test_entries_stay_apart_as_merging_says():
+    codec = pieces.codec(pieces.read_model(PIECES))
+    rng = random.Random(4)
+    halves = [(p[:k], p[k:]) for p in rng.sample(sorted(codec.ids), 500) for k in range(1, len(p))]
+    pairs = [(codec.ids[a], codec.ids[b]) for a, b in halves if a in codec.ids and b in codec.ids]
+    pairs += [tuple(rng.choices(list(codec.ids.values()), k=2)) for _ in range(2000)]
+    left, right = np.array(pairs).T
+    assert codec.all_compatible(left, right).tolist() == [codec.compatible(a, b) for a, b in pairs]
+
+
+def test_words_of_letters_equal_whole_texts():
+    with open(WORDS, encoding="utf-8") as file:
+        model = file.read()
+    texts = ["İstanbul ŉabc ẞ ﬁre ʰx", "a" * 3000 + " b, c.", "日本語 ไทย हिन्दी x²", "<|endoftext|> It's", ""]
+    whole = Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in tokenstore.encode_batch(model, [t.encode() for t in texts])] == [w.ids for w in whole]
+
+
 def test_token_store_round_trip(spark, odd_docs):
     root = scratch_path(spark, "tokens")
     tokenstore.write_token_store(odd_docs, root, WORDS)
