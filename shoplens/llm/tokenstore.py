@@ -12,6 +12,7 @@ executor or a repeated task leaves unreferenced files at worst.
 from __future__ import annotations
 
 import io
+import os
 import uuid
 import zlib
 from array import array
@@ -30,6 +31,10 @@ from shoplens.llm.batches import BATCH_ROWS, arrow_schema_of, narrow, to_batch
 END_ID = 2
 # Words whose ids a worker remembers; it starts anew when they are reached.
 CACHE_WORDS = 600_000
+# Words of letters that are encoded as one text.
+JOINED_WORDS = 200
+# What ends the last token of a word in vocabularies that mark word ends.
+WORD_END = "</w>"
 # Bits of a hash level for each key that is still to be placed.
 LEVEL_BITS = 2
 
@@ -93,8 +98,36 @@ class PerfectIndex:
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    return Tokenizer.from_str(model), {}
+def _encoder(model: str) -> tuple[Tokenizer, np.ndarray, dict[bytes, bytes]]:
+    """The tokenizer, which of its ids end a word, and the ids of known words."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+    tokenizer = Tokenizer.from_str(model)
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+    return tokenizer, ends, {}
+
+
+def _encode_each(tokenizer: Tokenizer, ends: np.ndarray, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its ids.
+
+    Words of letters go through the tokenizer many at a time and are told apart by
+    the ids that end a word, unless there are more or fewer of these than words.
+    """
+    texts = [w.decode() for w in words]
+    letters = [k for k, text in enumerate(texts) if text.isalpha()]
+    alone = [k for k, text in enumerate(texts) if not text.isalpha()]
+    blocks = [letters[a : a + JOINED_WORDS] for a in range(0, len(letters), JOINED_WORDS)]
+    joined = [" ".join([texts[k] for k in block]) for block in blocks]
+    for block, found in zip(blocks, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        ids = np.array(found.ids, np.uint32)
+        cuts = (4 * (np.flatnonzero(ends[ids]) + 1)).tolist()
+        if len(cuts) == len(block):
+            raw = ids.tobytes()
+            yield from ((words[k], raw[a:b]) for k, a, b in zip(block, [0, *cuts], cuts))
+        else:
+            alone += block
+    for k, found in zip(alone, tokenizer.encode_batch_fast([texts[k] for k in alone], add_special_tokens=False)):
+        yield words[k], array("I", found.ids).tobytes()
 
 
 def _stem(word: bytes) -> tuple[bytes, bytes]:
@@ -113,21 +146,15 @@ def encode_batch(model: str, texts: list[bytes]) -> list[np.ndarray]:
     This gives what encoding whole texts gives for tokenizers that drop white space,
     ignore case and split letters from marks before they merge.
     """
-    tokenizer, known = _encoder(model)
+    tokenizer, ends, known = _encoder(model)
     if len(known) > CACHE_WORDS:
         known.clear()
     split = [t.split() for t in texts]
-    parts = [list(map(known.get, words)) for words in split]
-    gaps = [i for i, found in enumerate(parts) if None in found]
-    stems = {w: _stem(w) for i in gaps for w, ids in zip(split[i], parts[i]) if ids is None}
-    new = list({part for pair in stems.values() for part in pair if part not in known})
-    for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-        known[word] = array("I", found.ids).tobytes()
+    stems = {w: _stem(w) for w in set().union(*split).difference(known)}
+    known.update(_encode_each(tokenizer, ends, list({part for pair in stems.values() for part in pair}.difference(known))))
     for word, (stem, mark) in stems.items():
-        known[word] = known[stem] + known[mark]
-    for i in gaps:
-        parts[i] = [known[w] if ids is None else ids for w, ids in zip(split[i], parts[i])]
-    return [np.frombuffer(b"".join(found), np.uint32) for found in parts]
+        known[word] = known[stem] + known[mark] if mark else known[stem]
+    return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in split]
 
 
 def _filesystem(root: str) -> tuple[fs.FileSystem, str]:
