@@ -1,12 +1,16 @@
 """Text scores under a Brown class n-gram model.
 
 A text's probability is the product, over its tokens, of a transition between word
-classes and the emission of the word from its class. Frequent words are clustered
-one by one, all other words by their ending, through exchange clustering: each unit
-moves to the class that raises the likelihood of the corpus's class bigrams most.
+classes and the emission of the word from its class. Classes come from exchange
+clustering: each word moves to the class that makes its own neighbours likeliest.
 
-Word counts cover the whole vocabulary and stay distributed. A bounded number of the
-most frequent words travels to the tasks; counts of the others are joined.
+A small clustering of the most frequent words and of the endings of all others gives
+every word its first class. Then, round by round, the classes beside every word of the
+vocabulary are counted and the word chooses anew. Words that training never saw take
+the class of their ending.
+
+Counts, neighbours and classes of the words stay distributed. A bounded number of the
+most frequent words travels to the tasks; what concerns the others is joined.
 """
 
 from __future__ import annotations
@@ -14,26 +18,33 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import arrow_schema_of, map_texts, narrow, stored, to_batch
 
 CLASSES = 32
-# Units that are clustered: so many frequent words, and so many endings for all other words.
+# Units of the first clustering: so many frequent words, and so many endings for all other words.
 WORD_UNITS = 300
 ENDING_UNITS = 210
 ENDING_BYTES = 3
-# Words whose counts every task holds; the counts of all others are joined.
+# Words whose counts and classes every task holds; those of all others are joined.
 FREQUENT_WORDS = 200_000
 EXCHANGE_ROUNDS = 20
+# Most rounds in which all words choose their class anew; they end once the likelihood stops rising.
+WORD_ROUNDS = 3
 FOLDS, HELD_OUT_FOLD = 7, 2
 # Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
+# Tokens whose bigrams a task counts at once, and words that choose their class at once.
+COUNTED_TOKENS = 4_000_000
+CHOOSING_WORDS = 20_000
 
 # The end of a text is a token too; words are never empty.
 END = b""
@@ -155,9 +166,146 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
     return of
 
 
+class _Numbered(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def word_ids(words: list[bytes], ranks: dict[bytes, int]) -> np.ndarray:
+    """The rank of a frequent word, and a negative hash of any other. Words that share a hash share a class."""
+    def hashed(word: bytes) -> int:
+        return -1 - (int.from_bytes(blake2b(word, digest_size=8).digest()) >> 1)
+
+    return np.array([ranks[w] if w in ranks else hashed(w) for w in words], np.int64)
+
+
+def word_bigrams(docs: DataFrame, ranks: Broadcast) -> DataFrame:
+    """How often (``n``) the word ``second`` follows the word ``first``, by their ids."""
+    kind = "first long, second long, n long"
+    schema = arrow_schema_of(docs, kind)
+
+    def count(line: list[int], numbers: _Numbered) -> pa.RecordBatch:
+        ids, at = word_ids(list(numbers), ranks.value), np.array(line, np.int64)
+        pairs, n = np.unique(at[:-1] * len(ids) + at[1:], return_counts=True)
+        return to_batch({"first": ids[pairs // len(ids)], "second": ids[pairs % len(ids)], "n": n}, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbered()
+        line = [numbers[END]]
+        for batch in batches:
+            for text in batch.column(1).cast(pa.binary()).to_pylist():
+                line.extend(map(numbers.__getitem__, (text or b"").lower().split()))
+                line.append(0)
+                if len(line) > COUNTED_TOKENS:
+                    yield count(line, numbers)
+                    numbers = _Numbered()
+                    line = [numbers[END]]
+        yield count(line, numbers)
+
+    return docs.mapInArrow(run, kind).groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def neighbour_classes(bigrams: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each word's ``id``, ``class`` and ``beside``: how often (n) each class follows it (slot = class)
+    and precedes it (slot = CLASSES + class)."""
+    frequent, others = F.broadcast(classes.filter("id >= 0")), classes.filter("id < 0")
+    rows = classes.select("id", F.lit(2 * CLASSES).alias("slot"), F.col("class").cast("long").alias("n"))
+    beside = None
+    for word, other, side in (("first", "second", 0), ("second", "first", CLASSES)):
+        pairs = bigrams.select(F.col(word).alias("word"), F.col(other).alias("id"), "n")
+        for known, those in ((frequent, "id >= 0"), (others, "id < 0")):
+            part = pairs.filter(those).join(known, "id").select(F.col("word").alias("id"), (F.col("class") + side).alias("slot"), "n")
+            beside = part if beside is None else beside.unionAll(part)
+    rows = rows.unionAll(beside.groupBy("id", "slot").agg(F.sum("n").alias("n")))
+    own = F.col("slot") == 2 * CLASSES
+    return rows.groupBy("id").agg(
+        F.max(F.when(own, F.col("n"))).cast("int").alias("class"),
+        F.collect_list(F.when(~own, F.struct("slot", "n"))).alias("beside"),
+    )
+
+
+def _beside(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, classes and a row of neighbour counts for each word, for a bounded number of words at a time."""
+    for start in range(0, len(batch), CHOOSING_WORDS):
+        part = batch.slice(start, CHOOSING_WORDS)
+        lists, found = part.column(2), part.column(2).flatten()
+        out = np.zeros((len(part), 2 * CLASSES))
+        word = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
+        out[word, found.field(0).to_numpy()] = found.field(1).to_numpy()
+        yield part.column(0).to_numpy(), part.column(1).to_numpy(), out
+
+
+def class_bigrams(beside: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    kind = "pair long, n long"
+    schema = arrow_schema_of(beside, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            for _, own, counts in _beside(batch):
+                table += np.eye(CLASSES)[own].T @ counts[:, :CLASSES]
+        yield to_batch({"pair": np.arange(CLASSES**2), "n": table.ravel().astype(np.int64)}, schema)
+
+    out = np.zeros(CLASSES**2)
+    for pair, n in beside.mapInArrow(run, kind).groupBy("pair").agg(F.sum("n")).collect():
+        out[pair] = n
+    return out.reshape(CLASSES, CLASSES)
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The log likelihood of the training text under its class bigrams, but for a constant."""
+    def xlogx(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1))).sum())
+
+    return xlogx(table) - xlogx(table.sum(axis=1)) - xlogx(table.sum(axis=0))
+
+
+def best_classes(own: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that makes each word's neighbours likeliest. A word's own share in its class doesn't count."""
+    both = np.c_[table, table.T]  # per class, what follows and what precedes it
+    after, n = table.sum(axis=1), counts[:, :CLASSES].sum(axis=1)
+    gain = counts @ np.log(both + 1).T - 2 * n[:, None] * np.log(after + CLASSES)
+    rows = np.arange(len(own))
+    without = np.maximum(both[own] - counts, 0)
+    gain[rows, own] = (counts * np.log(without + 1)).sum(axis=1) - 2 * n * np.log(np.maximum(after[own] - n, 0) + CLASSES)
+    gain[:, 0] = -np.inf  # the end's own class
+    best = gain.argmax(axis=1)
+    best = np.where(gain[rows, best] > gain[rows, own] + 1e-9, best, own)
+    return np.where(own == 0, 0, best)
+
+
+def exchange_words(bigrams: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Let every word choose its class by its neighbours, from the given classes (``id``, ``class``) on.
+
+    Returns the likeliest classes found and their bigrams.
+    """
+    kind = "id long, class int"
+    schema = arrow_schema_of(bigrams, kind)
+    best = None
+    for left in range(WORD_ROUNDS, -1, -1):
+        bigrams.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(CHOOSING_WORDS))
+        beside = stored(neighbour_classes(bigrams, classes), "neighbour-classes")
+        table = class_bigrams(beside)
+        if best and likelihood(table) <= likelihood(best[1]):
+            break
+        best = classes, table
+        if left:
+            def choose(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for ids, own, counts in _beside(batch):
+                        yield to_batch({"id": ids, "class": best_classes(own, counts, table)}, schema)
+
+            classes = stored(beside.mapInArrow(choose, kind), "word-classes")
+    return best
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """Everything of the model but the words' counts."""
+    """Everything of the model but the words' counts and classes."""
 
     units: Units
     of_unit: np.ndarray
@@ -167,28 +315,28 @@ class ClassModel:
     distinct: int
 
 
-def train(docs: DataFrame, counts: DataFrame) -> ClassModel:
+def train(docs: DataFrame, counts: DataFrame, ranks: Broadcast) -> tuple[ClassModel, DataFrame]:
+    """The model, and ``word``, ``n`` and ``class`` of every word in the training texts."""
     units = choose_units(counts)
-    bigrams = unit_bigrams(docs, units)
-    of_unit = exchange_clusters(bigrams)
-    schema = arrow_schema_of(docs, "class long, n long, words long")
+    of_unit = exchange_clusters(unit_bigrams(docs, units))
+    kind = "word binary, n long, id long, class int"
+    schema = arrow_schema_of(docs, kind)
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, words = np.zeros(CLASSES), np.zeros(CLASSES)
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes = of_unit[units.of(batch.column(0).to_pylist())]
-            n += np.bincount(classes, batch.column(1).to_numpy(), CLASSES)
-            words += np.bincount(classes, minlength=CLASSES)
-        yield to_batch({"class": np.arange(CLASSES), "n": n.astype(np.int64), "words": words.astype(np.int64)}, schema)
+            words = batch.column(0).to_pylist()
+            yield to_batch({"word": words, "n": batch.column(1), "id": word_ids(words, ranks.value), "class": of_unit[units.of(words)]}, schema)
 
-    n, words = np.zeros(CLASSES), np.zeros(CLASSES)
-    sums = counts.select("word", "n").mapInArrow(totals, "class long, n long, words long").groupBy("class")
-    for c, total, distinct in sums.agg(F.sum("n"), F.sum("words")).collect():
-        n[c], words[c] = total, distinct
-    members = np.eye(CLASSES)[of_unit]
-    moves = members.T @ bigrams @ members + 1
-    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(n + words + 1)
-    return ClassModel(units, of_unit, step, int(n.sum()), int(words.sum()))
+    named = counts.select("word", "n").mapInArrow(name, kind)
+    first = stored(named.groupBy("id").agg(F.min("class").alias("class")), "word-classes")
+    classes, bigrams = exchange_words(stored(word_bigrams(docs, ranks), "word-bigrams"), first)
+    words = stored(named.drop("class").join(classes, "id").select("word", "n", "id", "class"), "words")
+    n, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
+    for c, total, size in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        n[c], distinct[c] = total, size
+    moves = bigrams + 1
+    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(n + distinct + 1)
+    return ClassModel(units, of_unit, step, int(n.sum()), int(distinct.sum())), words
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,48 +349,81 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     as empty, and rows without an id as training texts.
     """
     docs = narrow(docs, id_col, text_col)
+    context = docs.sparkSession.sparkContext
     training = docs.filter(~held_out())
     counts = stored(word_counts(training), "word-counts")
-    model = train(training, counts)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    carried = docs.sparkSession.sparkContext.broadcast({bytes(r.word): r.n for r in frequent})
+    frequent = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").collect()]
+    ranks = context.broadcast({w: i for i, w in enumerate(frequent)})
+    model, words = train(training, counts, ranks)
+    n_of, class_of = np.zeros(len(frequent) + 1, np.int64), np.zeros(len(frequent) + 1, np.uint8)
+    for i, n, c in words.filter("id >= 0").select("id", "n", "class").collect():
+        n_of[i], class_of[i] = n, c
+    carried = context.broadcast((n_of, class_of))
     some_are_rare = len(frequent) == FREQUENT_WORDS
 
     def run(ids, texts):
-        known, units = carried.value, model.units
-        logs, tallies, steps, sizes, rest = [], [], [], [], []
+        known, (n_of, class_of) = ranks.value, carried.value
+        logs, tallies, classes, sizes, rest = [], [], [], [], []
         for text in texts:
             words = text.lower().split()
             words.append(END)
-            classes = model.of_unit[units.of(words)]
-            steps.append(float(model.step[np.r_[0, classes[:-1]], classes].sum()))
-            found = np.array([known.get(w, 0) for w in words])
+            at = np.array([known.get(w, -1) for w in words])
+            own, missing = class_of[at], np.flatnonzero(at < 0).tolist()
+            unseen = [words[i] for i in missing]
+            own[missing] = model.of_unit[model.units.of(unseen)]
+            found = n_of[at]
             logs.append(float(np.log10(found + 1).sum()))
-            tallies.append(int((found > 0).sum()))
+            tallies.append(len(words) - len(missing))
             sizes.append(len(words))
-            rare = Counter(w for w, n in zip(words, found.tolist()) if not n) if some_are_rare else {}
-            rest.append([{"word": w, "times": n} for w, n in rare.items()])
+            classes.append(own.tobytes())
+            rest.append([{"word": w, "at": i} for w, i in zip(unseen, missing)] if some_are_rare else [])
         # A key for each row, as ids may repeat; it is stored, so it stays the same.
         part = TaskContext.get().partitionId() << 40
         keys = [part + next(numbers) for _ in ids]
-        yield {"row": keys, "doc_id": ids, "n_tokens": sizes, "steps": steps, "logs": logs, "known": tallies, "rest": rest}
+        yield {"row": keys, "doc_id": ids, "n_tokens": sizes, "classes": classes, "logs": logs, "known": tallies, "rest": rest}
 
     numbers = _Numbers()
-    kind = "row long, doc_id long, n_tokens long, steps double, logs double, known long, rest array<struct<word:binary,times:long>>"
+    kind = "row long, doc_id long, n_tokens long, classes binary, logs double, known long, rest array<struct<word:binary,at:int>>"
     texts = stored(map_texts(docs, run, kind), "text-scores")
-    rare = texts.select("row", F.inline("rest"))
-    rare = rare.join(counts, "word").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known")
+    rare = texts.select("row", F.inline("rest")).join(words, "word").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
+        F.count("*").alias("rare_known"),
+        F.collect_list(F.struct("at", "class")).alias("rare"),
     )
-    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    score = F.col("steps") + logs
-    return texts.drop("rest").join(rare, "row", "left").select(
+    kind = "doc_id long, n_tokens long, n_known long, logs double, steps double"
+    schema = arrow_schema_of(docs, kind)
+
+    def add_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            sizes, rare = batch.column(1).to_numpy(), batch.column(5)
+            starts = np.cumsum(sizes) - sizes
+            classes = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).copy()
+            found = rare.flatten()
+            at = np.repeat(starts, rare.value_lengths().fill_null(0).to_numpy()) + found.field(0).to_numpy()
+            classes[at] = found.field(1).to_numpy()
+            before = np.r_[0, classes[:-1]]
+            before[starts] = 0
+            steps = np.add.reduceat(model.step[before, classes], starts)
+            yield to_batch(dict(zip(schema.names, [*batch.columns[:4], steps])), schema)
+
+    scored = texts.join(rare, "row", "left").select(
         "doc_id",
-        held_out().alias("held_out"),
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
+        "classes",
+        "rare",
+    ).mapInArrow(add_steps, kind)
+    score = F.col("steps") + F.col("logs")
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "n_tokens",
+        "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )

@@ -147,6 +147,19 @@ def test_base_score_and_empty_corpus(odd_docs, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_rare_words_choose_their_class_by_their_neighbours(spark, monkeypatch):
+    """Two groups of words with one ending take turns, so a word's group tells the next word's group."""
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"{'ab'[k % 2]}{w}ing" for k, w in enumerate(rng.integers(0, 1000, 200))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scored = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    assert np.mean([r.perplexity for r in scored.values()]) < 1250
+    # With few words held by every task, most counts and classes are joined. The scores stay.
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 100)
+    for r in language_model.score_texts(docs).collect():
+        assert r.n_known == scored[r.doc_id].n_known and abs(r.score - scored[r.doc_id].score) < 1e-6
+
+
 def test_top_k_breaks_ties_by_id(spark):
     rows = [(0, [1.0, 0.5]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (5, None), (6, [float("nan"), 1.0]), (7, [-1.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
