@@ -187,3 +187,21 @@ def test_licence_of_the_nearest_directory(spark):
     found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {"a/LICENSE": "proprietary", "a/b/x": "proprietary", "a/b/c/COPYING": "MIT", "a/b/c/y": "MIT",
                      "a/b/c/z": "Apache-2.0", None: None, "q": None}
+
+
+def test_whole_licence_texts(spark):
+    """Real licence texts, wrapped and on one line, in licence files and in header comments."""
+    texts = {name: text for name, text in licenses.passages()[: len(licenses.FULL_TEXTS)]}
+    owner, files = "Copyright 2020 Example. All rights reserved.\n\n", {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"):
+        flat = " ".join(texts[name].split())
+        files[f"{name}/wrapped/LICENSE"] = owner + texts[name]
+        files[f"{name}/flat/COPYING"] = owner + flat
+        files[f"{name}/hash/a.py"] = "".join(f"# {line}\n" for line in (owner + texts[name]).split("\n")) + "\nimport os\n" * 50
+        files[f"{name}/star/a.c"] = f"/*\n{owner}{flat}\n*/\n" + "int count = 0;\n" * 50
+    for name in ("MIT", "BSD-3-Clause"):
+        grant = next(text for of, text in licenses.passages()[len(texts) :] if of == name)
+        files[f"{name}/grant/notes.txt"] = f"Some notes on the tool.\n\n{owner}{grant}\n\nMore notes follow here."
+    files["GPL-1.0-or-later/title/x"] = "GNU GENERAL PUBLIC LICENSE"
+    rows = licenses.scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {path: path.split("/")[0] for path in files}
