@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.context import scratch_path
 from shoplens.llm.batches import arrow_schema_of, to_batch
 
 # Segments of each resolution, coarse to fine.
@@ -92,20 +93,23 @@ def top_k(
     with NULL or non-finite components take no part. Scores beyond a long stay at its limits.
 
     Queries go to the tasks in blocks of bounded size; each block is one pass over
-    the candidates, which are never shuffled. Only each task's best rows are.
+    the candidates, which are never shuffled. Only each task's best rows are. They are
+    stored before the next block is read, so one block at a time is held.
     """
     asked = scaled(queries, id_col, vector_col).dropna(subset="vec_id")
     pool = scaled(candidates, id_col, vector_col).dropna(subset="vec_id")
     widths = asked.groupBy(F.size("v").alias("width")).count().filter("width > 0").collect()
     kind = "query_id long, vec_id long, score long"
     schema = arrow_schema_of(candidates, kind)
-    found = candidates.sparkSession.createDataFrame([], kind)
+    spark = candidates.sparkSession
+    path = scratch_path(spark, "best-vectors")
+    spark.createDataFrame([], kind).write.parquet(path)
     for width, count in widths:
         blocks = -(-count // QUERIES_OF_BLOCK)
         sized = asked.filter(F.size("v") == width)
         for block in range(blocks):
             rows = sized.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).distinct().collect()
-            carried = candidates.sparkSession.sparkContext.broadcast(
+            carried = spark.sparkContext.broadcast(
                 (np.array([r.vec_id for r in rows], np.int64), np.array([r.v for r in rows], float).reshape(-1, width))
             )
 
@@ -118,7 +122,9 @@ def top_k(
                 for q, score, ids in zip(best.ids, best.score, best.found):
                     yield to_batch({"query_id": np.full(len(ids), q), "vec_id": ids, "score": score}, schema)
 
-            found = found.unionByName(pool.filter(F.size("v") == width).mapInArrow(search, kind))
+            pool.filter(F.size("v") == width).mapInArrow(search, kind).write.mode("append").parquet(path)
+            carried.destroy()
+    found = spark.read.schema(kind).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import sentencepiece
+from pyspark.core.broadcast import Broadcast
 from tokenizers import Tokenizer
 
 from shoplens.context import scratch_path
@@ -167,6 +168,19 @@ def test_top_k_breaks_ties_by_id(spark):
     assert [(r.vec_id, r.score) for r in found] == [(2, 1 << 20), (3, 1 << 20), (7, -(1 << 20))]
 
 
+def test_top_k_holds_one_block_of_queries_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(60)], "vec_id long, embedding array<float>")
+    whole = sorted(topk.top_k(vectors, vectors, k=3).collect())
+    context, steps = type(spark.sparkContext), []
+    send, destroy = context.broadcast, Broadcast.destroy
+    monkeypatch.setattr(context, "broadcast", lambda *a: steps.append("sent") or send(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: steps.append("gone") or destroy(*a))
+    monkeypatch.setattr(topk, "QUERIES_OF_BLOCK", 20)
+    assert sorted(topk.top_k(vectors, vectors, k=3).collect()) == whole and len(whole) == 180
+    assert steps == ["sent", "gone"] * 3
+
+
 def test_short_benchmark_items_match_anywhere(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "Word5 word6"), (2, "word6 word5"), (3, None), (4, "one")], "item_id long, text string")
     rows = {r.doc_id: r for r in decontaminate.contamination(odd_docs, items).collect()}
