@@ -9,15 +9,16 @@ search. Neighbouring hits on one diagonal join into the longest verbatim matches
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.context import materialize
-from shoplens.llm.batches import map_texts, narrow
+from shoplens.llm.batches import map_texts, narrow, stored
 
 WINDOW_WORDS = 13
 # A document is contaminated when hits cover one word in this many, or more.
@@ -113,12 +114,12 @@ def match_shard(texts: list[bytes], windows: Windows, width: int = WINDOW_WORDS)
     return counts, [text, at[first] - text_starts[text], item[first], offset[first], at[last] - at[first] + length[last]]
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     """Benchmark items in blocks of bounded size. Items are dealt by hash, so that each block can be read alone."""
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // PASS_BYTES) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [[(i or "", t.encode()) for i, t in benchmark.filter(block == b).collect()] for b in range(blocks)]
+    return [benchmark.filter(block == b) for b in range(blocks)]
 
 
 def find_matches(
@@ -130,14 +131,20 @@ def find_matches(
     of (item_id, word, item_word, words) with positions and lengths in words. NULL
     texts have no words. ``benchmark`` has ``item_id`` and ``text``; items without an
     id go by an empty name, items without words match nothing.
+
+    A large benchmark is matched in several passes, one block of it at a time. What they
+    find is put together by a stored key of each row, as ids may repeat or be missing.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset="text").distinct()
     kind = "array<struct<item_id:string,word:long,item_word:long,words:long>>"
-    found = None
-    for block in _passes(items):
-        carried = docs.sparkSession.sparkContext.broadcast(benchmark_windows(block, window_words))
 
-        def run(ids, texts, carried=carried):
+    def match(texts: DataFrame, block: DataFrame) -> tuple[DataFrame, Broadcast]:
+        """The matches of one block, by the first column of ``texts``."""
+        rows = [(i or "", t.encode()) for i, t in block.collect()]
+        carried = docs.sparkSession.sparkContext.broadcast(benchmark_windows(rows, window_words))
+        key = texts.columns[0]
+
+        def run(keys, texts):
             windows = carried.value
             counts, (text, word, item, item_word, words) = match_shard(texts, windows, window_words)
             order = np.argsort(text, kind="stable")
@@ -146,16 +153,21 @@ def find_matches(
                 [pa.array([windows.names[i] for i in item[order]], pa.string()), word[order], item_word[order], words[order]],
                 ["item_id", "word", "item_word", "words"],
             )
-            yield {"doc_id": ids, "n_words": counts, "matches": pa.ListArray.from_arrays(pa.array(offsets), matches)}
-
-        rows = map_texts(narrow(docs, id_col, text_col), run, f"doc_id long, n_words long, matches {kind}")
-        if found is None:
-            found = rows
-        else:  # only for benchmarks beyond one pass; an id's rows are one document then
-            found = materialize(found.unionByName(rows)).groupBy("doc_id", "n_words").agg(
-                F.flatten(F.collect_list("matches")).alias("matches")
-            )
-    return found
+            yield {key: keys, "n_words": counts, "matches": pa.ListArray.from_arrays(pa.array(offsets), matches)}
+
+        return map_texts(texts, run, f"{key} long, n_words long, matches {kind}"), carried
+
+    texts, blocks = narrow(docs, id_col, text_col), _blocks(items)
+    if len(blocks) == 1:
+        return match(texts, blocks[0])[0]
+    keyed = stored(texts.withColumn("row", F.monotonically_increasing_id()), "keyed-texts")
+    passes = []
+    for block in blocks:
+        found, carried = match(keyed.select("row", "text"), block)
+        passes.append(stored(found, "benchmark-matches"))
+        carried.destroy()
+    merged = reduce(DataFrame.unionByName, passes).groupBy("row", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    return keyed.select("row", "doc_id").join(merged, "row").select("doc_id", "n_words", "matches")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -189,6 +189,15 @@ def test_short_benchmark_items_match_anywhere(spark, odd_docs, no_docs):
     assert decontaminate.contamination(no_docs, items).count() == 0
 
 
+def test_benchmark_in_several_passes_keeps_rows_apart(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "alpha beta"), (None, "clean text"), (4, "gamma delta"), (4, "other words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "alpha beta"), (2, "gamma delta"), (3, "beta")], "item_id long, text string")
+    digest = lambda: sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"], r.contaminated) for r in decontaminate.contamination(docs, items).collect())
+    whole = digest()
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 8)
+    assert digest() == whole and [r[-1] for r in whole] == [False, True, False, True]
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_quality(docs, labels).filter("held_out").join(labels, "doc_id")
