@@ -13,6 +13,7 @@ from shoplens.context import scratch_path, tune
 from shoplens.llm import (
     decontaminate,
     language_model,
+    personal,
     pieces,
     quality,
     recompression,
@@ -84,3 +85,8 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of every document."""
     return quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal.span_digest(personal.find_personal_data(read_table(spark, data_dir, "documents")))
