@@ -68,4 +68,15 @@ def materialize(df: DataFrame) -> DataFrame:
     then ranked) so that it is computed once and survives executor loss.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
\ No newline at end of file
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared scratch folder, and read back.
+
+    As safe against lost executors as a checkpoint, but smaller, and later steps
+    read only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,28 +1,27 @@
 """Exact row numbers and tiles over a whole table without a single-partition window.
 
 A window with no ``PARTITION BY`` moves every row to one task. Here Spark's
-range partitioner cuts the sort-key space into ranges at sampled boundaries,
-each range is numbered by its own window, and every row adds the number of
-rows in all earlier ranges. The ranges split on the full sort key, including a
+range partitioner deals the rows out by the sort key, every task sorts its own
+range, and each row's place follows from its place in the range and the sizes
+of the ranges before it. The ranges split on the full sort key, including a
 unique tie-breaker, so a value shared by most rows is still spread over many
 ranges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.context import materialize
+from shoplens.context import stored
 
 # (column name, ascending). Ascending sorts NULLs first, descending NULLs last.
 SortKey = tuple[str, bool]
 
-# Most rows one window task numbers; larger inputs are split into ranges.
-ROWS_PER_RANGE = 5_000_000
+# monotonically_increasing_id() holds the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
 
 
 def ntile(row_number: Column, n: Column | int, tiles: int) -> Column:
@@ -44,77 +43,37 @@ def _order_cols(keys: Sequence[SortKey]) -> list[Column]:
     return [F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
 
 
-def with_row_count(df: DataFrame, output: str = "_n") -> DataFrame:
-    """Attach the frame's row count to every row, computed in the same query
-    (a one-row aggregate, broadcast; Spark reuses the shared exchanges)."""
-    return df.crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias(output))))
-
-
-def global_row_number(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    output: str = "row_number",
-    rows_per_range: int | None = None,
-    count: int | None = None,
-    max_rows: int | None = None,
-) -> tuple[DataFrame, int | Column]:
+def global_row_number(df: DataFrame, keys: Sequence[SortKey], output: str = "row_number", total: str = "_n") -> DataFrame:
     """Add ``output``, the exact 1-based position of each row in the order of
-    ``keys`` over the whole frame. Returns the frame and its row count.
-
-    The number of ranges is ``ceil(n / rows_per_range)`` (default
-    ``ROWS_PER_RANGE``), so no window task numbers more than about that many
-    rows; a frame within the bound is numbered as one range, in one task.
-    Larger frames are range-partitioned on the full sort key by Spark's range
-    partitioner, the range of each row is recorded and fixed by a checkpoint,
-    each range is numbered by its own window and offset by the sizes of the
-    ranges before it. ``keys`` must determine a total order (end with a unique
-    column) for the numbering to be deterministic.
-
-    ``max_rows``, a proven upper bound on the row count (for example the size
-    of the dimension the rows are keyed by), lets a frame within the per-task
-    bound be numbered without a separate counting job: the count is then
-    returned as the column ``_n`` of the result instead of an integer.
+    ``keys`` over the whole frame, and ``total``, the number of rows.
+
+    ``keys`` must determine a total order (end with a unique column) for the
+    numbering to be deterministic. The sorted rows are written once, which also
+    fixes their ranges; only one count for each range is gathered and broadcast,
+    so this holds no more in one place than Spark has partitions.
     """
-    if count is None and max_rows is not None and max_rows <= (rows_per_range or ROWS_PER_RANGE):
-        counted = with_row_count(df).withColumn("_range", F.lit(0))
-        within = Window.partitionBy("_range").orderBy(*_order_cols(keys))
-        numbered = counted.withColumn(output, F.row_number().over(within).cast("bigint")).drop("_range")
-        return numbered, F.col("_n")
-    n = df.count() if count is None else count
-    if n == 0:
-        return df.withColumn(output, F.lit(None).cast("bigint")), 0
-    ranges = max(1, math.ceil(n / (rows_per_range or ROWS_PER_RANGE)))
-    if ranges == 1:
-        ranged = df.withColumn("_range", F.lit(0))
-        sizes = {0: n}
-    else:
-        # The checkpoint fixes each row's range: a second evaluation of the range
-        # shuffle could sample different boundaries.
-        ranged = materialize(
-            df.repartitionByRange(ranges, *_order_cols(keys)).withColumn("_range", F.spark_partition_id())
-        )
-        sizes = {r["_range"]: r["count"] for r in ranged.groupBy("_range").count().collect()}
-    offsets, running = [], 0
-    for idx in range(max(sizes) + 1):
-        offsets.append(running)
-        running += sizes.get(idx, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_range") + 1)
-    within = Window.partitionBy("_range").orderBy(*_order_cols(keys))
-    numbered = ranged.withColumn(output, offset + F.row_number().over(within)).drop("_range")
-    return numbered, n
-
-
-def global_tiles(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    tiles: int,
-    output: str,
-    count: int | None = None,
-) -> DataFrame:
+    order = _order_cols(keys)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ordered.withColumn("_place", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_place", _PLACE_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    # One row for each range.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    shifts = sizes.select(
+        "_part",
+        (before + 1 - F.shiftleft("_part", _PLACE_BITS)).alias("_shift"),
+        F.sum("_size").over(Window.partitionBy()).alias(total),
+    )
+    numbered = placed.withColumn("_part", part).join(F.broadcast(shifts), "_part")
+    return numbered.withColumn(output, F.col("_place") + F.col("_shift")).drop("_part", "_place", "_shift")
+
+
+def global_tiles(df: DataFrame, keys: Sequence[SortKey], tiles: int, output: str) -> DataFrame:
     """Add ``output`` = ``NTILE(tiles) OVER (ORDER BY keys)`` computed without a
     global window."""
-    numbered, n = global_row_number(df, keys, "_rn", count=count)
-    return numbered.withColumn(output, ntile(F.col("_rn"), n, tiles)).drop("_rn")
+    numbered = global_row_number(df, keys, "_rn")
+    return numbered.withColumn(output, ntile(F.col("_rn"), F.col("_n"), tiles)).drop("_rn", "_n")
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1,

@@ -85,7 +85,7 @@ def assign_surrogate_keys(t: Tables, start: int = 1) -> DataFrame:
     """Consecutive surrogate ids for distinct order lines in (order_id,
     order_item_id, product_id) order, computed without a global window."""
     distinct = t["order_items"].distinct()
-    numbered, _ = global_row_number(
+    numbered = global_row_number(
         distinct, [("order_id", True), ("order_item_id", True), ("product_id", True)], "_rn"
     )
     return numbered.select(

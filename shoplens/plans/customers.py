@@ -6,16 +6,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.context import materialize
 from shoplens.functions.dates import add_months, days_between, month_first_day, months_between_calendar, ts_lit
 from shoplens.functions.numbers import dec, line_value, round_div, round_money
 from shoplens.functions.text import status_in
 from shoplens.model import DEFAULT_AS_OF, FULFILLED
-from shoplens.operators import ranking
-from shoplens.operators.ranking import global_row_number, ntile, top_per_group, with_row_count
+from shoplens.operators.ranking import global_row_number, ntile, top_per_group
 from shoplens.plans.common import active, order_lines, orders, products, status_filter
 from shoplens.sources.tables import Tables
 
@@ -102,10 +100,7 @@ def customer_lifetime_value(t: Tables, as_of=DEFAULT_AS_OF, min_revenue=100) ->
     enriched = _order_totals(
         t, None, ("customer_id", "email", "first_name", "last_name", "country", "customer_segment")
     )
-    ranked, n = global_row_number(
-        enriched, [("_revenue", False), ("customer_id", True)], output="revenue_rank",
-        max_rows=t.active_count("customers"),
-    )
+    ranked = global_row_number(enriched, [("_revenue", False), ("customer_id", True)], "revenue_rank")
     ranked = ranked.filter(F.col("_revenue") > dec(min_revenue))
     age = days_between(F.col("first_order_date"), as_of_col)
     recency = days_between(F.col("last_order_date"), as_of_col)
@@ -133,7 +128,7 @@ def customer_lifetime_value(t: Tables, as_of=DEFAULT_AS_OF, min_revenue=100) ->
         recency.cast("int").alias("days_since_last_order"),
         _status_label(recency, orders_n).alias("customer_status"),
         F.col("revenue_rank").cast("bigint").alias("revenue_rank"),
-        ntile(F.col("revenue_rank"), n, 10).alias("revenue_decile"),
+        ntile(F.col("revenue_rank"), F.col("_n"), 10).alias("revenue_decile"),
         "favorite_category",
         "favorite_category_spend",
         F.when(age < 30, round_money(score_young))
@@ -244,36 +239,40 @@ def _rfm_base(t: Tables, as_of) -> DataFrame:
     )
 
 
-def _score(df: DataFrame, column: str, ascending: bool, output: str, n) -> DataFrame:
-    """Quintile of ``column`` (ties by customer id) among ``n`` rows, where ``n``
-    is a count or a column holding it."""
-    keys = [(column, ascending), ("customer_id", True)]
-    if isinstance(n, int):
-        numbered, _ = global_row_number(df, keys, "_rn", count=n)
-    else:
-        within = Window.partitionBy(F.lit(0)).orderBy(
-            *[F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last() for k, asc in keys]
+def _with_quintiles(base: DataFrame, measures: dict[str, tuple[str, bool]]) -> DataFrame:
+    """Add quintiles over all rows: for each output name, of a column in ascending or
+    descending order, ties by customer id.
+
+    All measures are ranked in one sort of (measure, value, customer) rows.
+    """
+    value = "decimal(28,2)"
+    rows = [
+        F.struct(
+            F.lit(i).alias("_measure"),
+            (F.col(column) if ascending else -F.col(column)).cast(value).alias("_value"),
+            (F.struct(*base.columns) if i == 0 else F.lit(None)).alias("_row"),
         )
-        numbered = df.withColumn("_rn", F.row_number().over(within))
-    return numbered.withColumn(output, ntile(F.col("_rn"), n, 5)).drop("_rn")
+        for i, (column, ascending) in enumerate(measures.values())
+    ]
+    ranked = global_row_number(
+        base.select("customer_id", F.inline(F.array(*rows))), [("_measure", True), ("_value", True), ("customer_id", True)], "_rn"
+    )
+    # Every measure has one row for each customer, and they follow one another.
+    n = F.expr(f"_n div {len(measures)}")
+    tiled = ranked.select("customer_id", "_measure", "_row", ntile(F.col("_rn") - F.col("_measure") * n, n, 5).alias("_tile"))
+    tiles = [F.max(F.when(F.col("_measure") == i, F.col("_tile"))).alias(name) for i, name in enumerate(measures)]
+    return tiled.groupBy("customer_id").agg(F.first("_row", ignorenulls=True).alias("_row"), *tiles).select("_row.*", *measures)
 
 
 def _rfm_scored(t: Tables, as_of, scoring: str) -> DataFrame:
     if scoring not in ("high_is_best", "low_is_best"):
         raise ValueError("scoring must be 'high_is_best' or 'low_is_best'")
-    base = _rfm_base(t, as_of)
     high = scoring == "high_is_best"
-    if t.active_count("customers") <= ranking.ROWS_PER_RANGE:
-        # Provably within one range: count in the same query, no extra job.
-        base = with_row_count(base)
-        n = F.col("_n")
-    else:
-        # Large inputs are ranged three times; compute them once.
-        base = materialize(base)
-        n = base.count()
-    scored = _score(base, "recency_days", True, "_r_tile", n)
-    scored = _score(scored, "total_orders", high, "frequency_score", n)
-    scored = _score(scored, "_spending", high, "monetary_score", n)
+    scored = _with_quintiles(_rfm_base(t, as_of), {
+        "_r_tile": ("recency_days", True),
+        "frequency_score": ("total_orders", high),
+        "monetary_score": ("_spending", high),
+    })
     recency = (F.lit(6) - F.col("_r_tile")) if high else F.col("_r_tile")
     return scored.withColumn("recency_score", recency.cast("int")).withColumn(
         "rfm_score",

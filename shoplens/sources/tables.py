@@ -33,7 +33,6 @@ class Tables:
         self.data_dir = data_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._small: dict[str, bool] = {}
-        self._counts: dict[str, int] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -61,15 +60,6 @@ class Tables:
             self._small[name] = self[name].limit(max_rows + 1).count() <= max_rows
         return self._small[name]
 
-    def active_count(self, name: str) -> int:
-        """Rows of a table with ``is_active`` true (a filtered scan of two
-        columns, run once per table and bundle): an upper bound on per-entity
-        results such as one row per active customer."""
-        key = f"active:{name}"
-        if key not in self._counts:
-            self._counts[key] = self[name].filter("is_active = true").count()
-        return self._counts[key]
-
     def has(self, name: str) -> bool:
         """Whether a frame was supplied for ``name`` (tables on disk are not probed)."""
         return name in self._frames

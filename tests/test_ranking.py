@@ -24,8 +24,8 @@ def _frame(spark, n, seed=3):
 def test_global_row_number_equals_plain_window(spark):
     df = _frame(spark, 2000)
     keys = [("v", False), ("s", True), ("id", True)]
-    got, n = global_row_number(df, keys, "rn", rows_per_range=150)
-    assert n == 2000
+    got = global_row_number(df.repartition(7), keys, "rn")
+    assert got.select("_n").distinct().collect() == [(2000,)]
     w = Window.orderBy(F.col("v").desc_nulls_last(), F.col("s").asc_nulls_first(), F.col("id"))
     want = df.withColumn("rn", F.row_number().over(w))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
@@ -52,5 +52,4 @@ def test_ntile_formula_matches_sql_for_small_counts(spark):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id bigint, v int")
-    got, n = global_row_number(df, [("v", True), ("id", True)], "rn")
-    assert n == 0 and got.count() == 0
+    assert global_row_number(df, [("v", True), ("id", True)], "rn").count() == 0
