@@ -21,6 +21,7 @@ from shoplens.llm import (
     suffixes,
     tokenstore,
     topk,
+    whitening,
 )
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -90,3 +91,8 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal.span_digest(personal.find_personal_data(read_table(spark, data_dir, "documents")))
+
+
+def whitened_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors projected on their main directions, by component."""
+    return whitening.by_component(whitening.whiten(read_table(spark, data_dir, "embeddings")))
