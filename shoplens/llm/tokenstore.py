@@ -134,7 +134,8 @@ def _stem(word: bytes) -> tuple[bytes, bytes]:
     """A word in small letters, and the full stop or comma behind it, which is encoded apart from letters."""
     if b"<|" in word:  # may be a special token, which is known in its own spelling only
         return word, b""
-    word = word.lower()
+    if word.isascii():  # else a small letter could merge with the accent behind it, as a capital doesn't
+        word = word.lower()
     if word[-1:] in (b".", b",") and word[-2:-1].isalnum():
         return word[:-1], word[-1:]
     return word, b""
