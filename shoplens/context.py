@@ -50,15 +50,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root folder for stored report and table versions.
+    """Root folder for stored reports and tables, the same in every session.
 
-    ``spark.shoplens.store`` wins when set; otherwise a ``shoplens-store`` folder
-    under the shared checkpoint root is used.
+    ``spark.shoplens.store`` wins when set; otherwise it is a ``shoplens-store``
+    folder in ``spark.checkpoint.dir``, beside the folders that Spark makes there
+    for each session.
     """
     configured = spark.conf.get("spark.shoplens.store", None)
     if configured:
         return configured.rstrip("/")
-    return f"{checkpoint_root(spark)}/shoplens-store"
+    return f"{checkpoint_root(spark).rsplit('/', 1)[0]}/shoplens-store"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -7,15 +7,23 @@ is a stored report, and returns the result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.context import tune
-from shoplens.model import DEFAULT_AS_OF
+from shoplens.context import store_root, tune
+from shoplens.model import DEFAULT_AS_OF, schema_of
 from shoplens.plans import affinity, catalogue, checks, customers, estimates, orders, pricing, sales, supply, usage
 from shoplens.sources import layout
+from shoplens.sources.folders import fingerprint
+from shoplens.sources.order_log import OrderLog
 from shoplens.sources.store import store_report as _store, write_version
 from shoplens.sources.tables import load_tables
+from shoplens.streaming import orders as stream
+
+# The files, or folders of files, of the order feed in a data folder.
+FEED = "order_headers*.parquet"
 
 
 def store_report(report: DataFrame, name: str, as_of) -> DataFrame:
@@ -178,20 +186,20 @@ def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Order feed, usage log and estimates.
 
-def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the folder's feed into the persistent current-orders table kept
-    for that folder (rerunning it leaves the table unchanged)."""
-    import hashlib
+def _home(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The lasting folder of a job over this data folder, the same on every call."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{store_root(spark)}/feeds/{source}/{job}"
 
-    from shoplens.sources.feed import merge_into_current
 
+def merge_order_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds the folder's feed to the log of current orders kept for that folder. A feed
+    whose files haven't changed since the last call isn't added again."""
     t = _tables(spark, data_dir)
-    folder_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    from shoplens.streaming.orders import read_current
-
-    name = f"current_orders_{folder_key}"
-    merge_into_current(t["order_headers"], name)
-    return read_current(spark, name)
+    log = OrderLog(spark, _home(spark, data_dir, "current-orders"))
+    files = fingerprint(spark, f"{data_dir}/{FEED}")
+    log.append(t["order_headers"], hashlib.sha256(repr(files).encode()).hexdigest()[:32])
+    return log.current()
 
 
 def order_status_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,46 +364,31 @@ def unnest_large_quantity_lines_job(spark: SparkSession, data_dir: str) -> DataF
     return catalogue.unnest_large_quantity_lines(nested)
 
 
-# Streaming over the order feed: the files, or folders of files, that this pattern names in ``data_dir``.
-
-FEED = "order_headers*.parquet"
+# Streaming over the order feed. What a job has read and written stays, so the next call goes on from there.
 
 
 def stream_ingest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.context import scratch_path
-    from shoplens.model import schema_of
-    from shoplens.streaming.orders import ingest_orders
-
+    """Appends the feed's new files to the table kept for this folder."""
     tune(spark)
-    work = scratch_path(spark, "stream-ingest")
-    ingest_orders(spark, f"{data_dir}/{FEED}", f"{work}/target", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(schema_of("order_headers")).parquet(f"{work}/target")
+    home = _home(spark, data_dir, "ingested")
+    stream.ingest_orders(spark, f"{data_dir}/{FEED}", f"{home}/target", f"{home}/checkpoint").awaitTermination()
+    return spark.read.schema(schema_of("order_headers")).parquet(f"{home}/target")
 
 
 def stream_current_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    import uuid
-
-    from shoplens.context import scratch_path
-    from shoplens.streaming.orders import read_current, stream_current_orders
-
+    """Adds the feed's new files to the current orders kept for this folder."""
     tune(spark)
-    table = f"current_orders_stream_{uuid.uuid4().hex[:8]}"
-    work = scratch_path(spark, "stream-current")
-    stream_current_orders(spark, f"{data_dir}/{FEED}", table, work).awaitTermination()
-    return read_current(spark, table)
+    home = _home(spark, data_dir, "streamed-orders")
+    stream.stream_current_orders(spark, f"{data_dir}/{FEED}", f"{home}/log", f"{home}/checkpoint").awaitTermination()
+    return OrderLog(spark, f"{home}/log").current()
 
 
 def stream_monthly_customer_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    import uuid
-
-    from shoplens.context import scratch_path
-    from shoplens.streaming.orders import read_rollup, stream_monthly_revenue
-
+    """Brings the monthly revenue kept for this folder up to date with the feed's new files."""
     tune(spark)
-    suffix = uuid.uuid4().hex[:8]
-    work = scratch_path(spark, "stream-rollup")
-    stream_monthly_revenue(spark, f"{data_dir}/{FEED}", f"current_orders_{suffix}", f"monthly_revenue_{suffix}", work).awaitTermination()
-    return read_rollup(spark, f"monthly_revenue_{suffix}")
+    home = _home(spark, data_dir, "monthly-revenue")
+    stream.stream_monthly_revenue(spark, f"{data_dir}/{FEED}", f"{home}/rollup", f"{home}/checkpoint").awaitTermination()
+    return stream.read_rollup(spark, f"{home}/rollup")
 
 
 # Loading, declaration and refresh.

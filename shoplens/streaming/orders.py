@@ -1,31 +1,34 @@
-"""Streaming ingestion of the order feed.
+"""Streaming jobs over the order feed.
 
 * :func:`ingest_orders` appends arriving feed files to a Parquet table; the
   file sink and the checkpoint together give exactly-once output across stops
   and restarts.
-* :func:`stream_current_orders` upserts each micro-batch into a current-orders
-  table partitioned by a hash bucket of ``order_id``: only the buckets a batch
-  touches are read and rewritten.
+* :func:`stream_current_orders` adds each micro-batch to a log of order versions
+  (:class:`~shoplens.sources.order_log.OrderLog`), which writes its own rows only.
 * :func:`stream_monthly_revenue` keeps the monthly customer revenue rollup
-  current: each batch turns into exact per-(customer, month) deltas (new
-  versions added, superseded versions subtracted), and only the month
-  partitions it touches are rewritten.
+  current: each batch turns into exact changes per customer and month (new
+  versions added, superseded ones subtracted), and only the months that it
+  touches are written anew.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.dates import month_first_day, ts_lit
-from shoplens.model import SHOP_SCHEMAS, column_names, schema_of
+from shoplens.model import schema_of
 from shoplens.operators.versions import current_orders
-from shoplens.sources.store import DATABASE, _quote, ensure_database
-from shoplens.streaming.staging import staged_or_new
+from shoplens.sources.folders import complete_folder, subfolders
+from shoplens.sources.order_log import OrderLog
 
-ORDER_FIELDS = column_names("order_headers")
-DEFAULT_BUCKETS = 64
+ROLLUP_SCHEMA = "customer_id bigint, month date, monthly_revenue decimal(18,2), order_count bigint"
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -51,168 +54,97 @@ def ingest_orders(spark: SparkSession, source_dir: str, target_dir: str, checkpo
     )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
-
-
-def _table(name: str) -> str:
-    return f"{DATABASE}.{_quote(name)}"
-
-
-def _ensure_table(spark: SparkSession, name: str, schema: str, partition_col: str) -> None:
-    ensure_database(spark)
-    if not spark.catalog.tableExists(f"{DATABASE}.{name}"):
-        empty = spark.createDataFrame([], schema)
-        empty.write.format("parquet").partitionBy(partition_col).saveAsTable(_table(name))
-
-
-CURRENT_SCHEMA = SHOP_SCHEMAS["order_headers"] + ", bucket int"
-
-
-def _overwrite_partitions(rows: DataFrame, table: str) -> None:
-    """Replace exactly the partitions present in ``rows`` (dynamic overwrite)."""
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.insertInto(_table(table), overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-
-
-def _touched(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in a batch (bounded by the
-    partition count: buckets or months)."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def upsert_current(batch: DataFrame, batch_id: int, table: str, staging_root: str,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Apply one batch of order versions to the bucketed current-orders table.
-    Returns the previous current versions of the batch's orders."""
-    spark = batch.sparkSession
-    _ensure_table(spark, table, CURRENT_SCHEMA, "bucket")
-    keyed = batch.select(*ORDER_FIELDS).withColumn("bucket", _bucket(buckets))
-
-    spark.catalog.refreshTable(_table(table))
-
-    def build() -> DataFrame:
-        touched = _touched(keyed, "bucket")
-        existing = spark.table(_table(table)).filter(F.col("bucket").isin(touched))
-        merged = current_orders(existing.unionByName(keyed)).select(*ORDER_FIELDS, "bucket")
-        previous = existing.join(keyed.select("order_id").distinct(), "order_id", "left_semi")
-        return merged.withColumn("_previous", F.lit(False)).unionByName(
-            previous.withColumn("_previous", F.lit(True))
-        )
-
-    staged = staged_or_new(spark, f"{staging_root}/current", batch_id, build)
-    merged = staged.filter(~F.col("_previous")).drop("_previous")
-    _overwrite_partitions(merged.select(*ORDER_FIELDS, "bucket"), table)
-    return staged.filter(F.col("_previous")).drop("_previous", "bucket")
-
-
-def stream_current_orders(spark: SparkSession, source_dir: str, table: str, checkpoint_dir: str,
-                          file_glob: str = "*.parquet", buckets: int = DEFAULT_BUCKETS,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the current-orders table ``table`` up to date from the feed."""
-    staging_root = f"{checkpoint_dir}/staging"
+def _each_batch(stream: DataFrame, checkpoint_dir: str, apply: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Call ``apply(batch, name)`` for all available input. A repeated batch has the same name, and no other has it."""
+    spark = stream.sparkSession
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(batch, batch_id, table, staging_root, buckets)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # The id of the query lives as long as its checkpoint, which numbers the batches.
+        query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        apply(batch, f"{batch_id:012d}-{query}")
 
     return (
-        feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{checkpoint_dir}/source")
+        stream.writeStream.foreachBatch(run)
+        .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-ROLLUP_SCHEMA = "customer_id bigint, monthly_revenue decimal(18,2), order_count bigint, month date"
+def stream_current_orders(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
+                          file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the log of current orders in the folder ``root`` up to date from the feed."""
+    log = OrderLog(spark, root)
+    return _each_batch(feed_stream(spark, source_dir, file_glob, max_files_per_trigger), checkpoint_dir, log.append)
 
 
 def _contributions(orders: DataFrame, since: str, sign: int) -> DataFrame:
     return orders.filter(F.col("order_date") >= ts_lit(since)).select(
         "customer_id",
         month_first_day(F.col("order_date")).alias("month"),
-        (F.col("total_amount") * F.lit(sign)).alias("_amount"),
-        F.lit(sign).cast("bigint").alias("_count"),
+        (F.col("total_amount") * F.lit(sign)).alias("monthly_revenue"),
+        F.lit(sign).cast("bigint").alias("order_count"),
+    )
+
+
+def _newest_months(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each month's newest complete version (as many as there are months)."""
+    batches = [complete_folder(spark, f"{root}/months/{name}") for name in subfolders(spark, f"{root}/months")]
+    newest = {}
+    # Their own names begin with the time of writing.
+    for found in sorted(filter(None, batches), key=lambda path: path.rsplit("/", 1)[1]):
+        newest |= {month: f"{found}/{month}" for month in subfolders(spark, found)}
+    return newest
+
+
+def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    return spark.read.schema(ROLLUP_SCHEMA.replace("month date", "order_month date")).parquet(*paths).select(
+        "customer_id", F.col("order_month").alias("month"), "monthly_revenue", "order_count"
     )
 
 
-def update_monthly_rollup(batch: DataFrame, batch_id: int, current_table: str, rollup_table: str,
-                          staging_root: str, since: str = "2023-01-01", buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply one feed batch to the current orders and to the monthly rollup.
+def update_monthly_rollup(batch: DataFrame, name: str, root: str, since: str = "2023-01-01") -> None:
+    """Apply one feed batch to the rollup and the order log in the folder ``root``.
 
-    The change of each order is its new current version minus its previous
-    one; summed per (customer, month) these deltas are added to the touched
-    month partitions, which are rewritten whole.
+    The months that the batch touches are written as a new version beside the old
+    one, before the batch joins the log. A repeated batch finds its months written
+    and only joins the log, if it hasn't yet.
     """
     spark = batch.sparkSession
-    _ensure_table(spark, rollup_table, ROLLUP_SCHEMA, "month")
-    previous = upsert_current(batch, batch_id, current_table, staging_root, buckets)
-    spark.catalog.refreshTable(_table(current_table))
-    spark.catalog.refreshTable(_table(rollup_table))
-    ids = batch.select("order_id").distinct()
-    now = spark.table(_table(current_table)).filter(
-        F.col("bucket").isin(_touched(batch.withColumn("bucket", _bucket(buckets)), "bucket"))
-    ).join(ids, "order_id", "left_semi").drop("bucket")
-
-    def build() -> DataFrame:
-        deltas = _contributions(now, since, 1).unionByName(_contributions(previous, since, -1))
-        delta = deltas.groupBy("customer_id", "month").agg(
-            F.sum("_amount").alias("_amount"), F.sum("_count").alias("_count")
+    log = OrderLog(spark, f"{root}/orders")
+    if not complete_folder(spark, f"{root}/months/{name}"):
+        before = log.versions_of(batch)
+        after = current_orders(before.unionByName(batch.select(*before.columns)))
+        change = _contributions(after, since, 1).unionByName(_contributions(before, since, -1))
+        newest = _newest_months(spark, root)
+        touched = {f"month={r.month}" for r in change.select("month").distinct().collect()}
+        old = _read_months(spark, [newest[m] for m in sorted(touched & set(newest))])
+        rollup = old.unionByName(change).groupBy("customer_id", "month").agg(
+            F.sum("monthly_revenue").cast("decimal(18,2)").alias("monthly_revenue"), F.sum("order_count").alias("order_count")
         )
-        months = _touched(delta, "month")
-        old = spark.table(_table(rollup_table)).filter(F.col("month").isin(months))
-        combined = old.select("customer_id", "month", F.col("monthly_revenue").alias("_amount"),
-                              F.col("order_count").alias("_count")).unionByName(delta)
-        return combined.groupBy("customer_id", "month").agg(
-            F.sum("_amount").cast("decimal(18,2)").alias("monthly_revenue"),
-            F.sum("_count").cast("bigint").alias("order_count"),
-        ).filter(F.col("order_count") > 0).withColumn("_touched", F.lit(True)).unionByName(
-            # one marker row per touched month, so a month whose last order left it is known
-            spark.createDataFrame([(m,) for m in months], "month date").select(
-                F.lit(None).cast("bigint").alias("customer_id"), "month",
-                F.lit(None).cast("decimal(18,2)").alias("monthly_revenue"),
-                F.lit(None).cast("bigint").alias("order_count"), F.lit(False).alias("_touched"),
-            )
+        # Customers who left a month stay with no orders, so that an emptied month is known as such.
+        rollup.withColumn("order_month", F.col("month")).repartition("month").write.partitionBy("month").parquet(
+            f"{root}/months/{name}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         )
+    log.append(batch, name)
 
-    staged = staged_or_new(spark, f"{staging_root}/rollup", batch_id, build)
-    rows = staged.filter(F.col("_touched")).select("customer_id", "monthly_revenue", "order_count", "month")
-    emptied = set(_touched(staged, "month")) - set(_touched(rows, "month"))
-    for month in sorted(emptied):
-        spark.sql(f"ALTER TABLE {_table(rollup_table)} DROP IF EXISTS PARTITION (month = DATE '{month}')")
-    _overwrite_partitions(rows, rollup_table)
 
-
-def stream_monthly_revenue(spark: SparkSession, source_dir: str, current_table: str, rollup_table: str,
-                           checkpoint_dir: str, since: str = "2023-01-01", file_glob: str = "*.parquet",
-                           buckets: int = DEFAULT_BUCKETS,
+def stream_monthly_revenue(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
+                           since: str = "2023-01-01", file_glob: str = "*.parquet",
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the monthly customer revenue rollup current as the feed streams in."""
-    staging_root = f"{checkpoint_dir}/staging"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        update_monthly_rollup(batch, batch_id, current_table, rollup_table, staging_root, since, buckets)
-
-    return (
-        feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{checkpoint_dir}/source")
-        .trigger(availableNow=True)
-        .start()
-    )
-
+    """Keep the monthly customer revenue rollup in the folder ``root`` current as the feed streams in."""
+    def apply(batch: DataFrame, name: str) -> None:
+        batch.persist()
+        try:
+            update_monthly_rollup(batch, name, root, since)
+        finally:
+            batch.unpersist()
 
-def read_rollup(spark: SparkSession, rollup_table: str) -> DataFrame:
-    spark.catalog.refreshTable(_table(rollup_table))
-    return spark.table(_table(rollup_table)).select("customer_id", "month", "monthly_revenue", "order_count")
+    return _each_batch(feed_stream(spark, source_dir, file_glob, max_files_per_trigger), checkpoint_dir, apply)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    spark.catalog.refreshTable(_table(table))
-    return spark.table(_table(table)).select(*ORDER_FIELDS)
+def read_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The rollup in the folder ``root``: the newest version of every month."""
+    return _read_months(spark, sorted(_newest_months(spark, root).values())).filter("order_count > 0")

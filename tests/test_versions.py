@@ -6,9 +6,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from shoplens.context import scratch_path
 from shoplens.operators.versions import current_orders, merge_latest
-from shoplens.sources.feed import merge_into_current
-from shoplens.streaming.orders import read_current
+from shoplens.sources.order_log import OrderLog
 
 SCHEMA = (
     "order_id bigint, customer_id bigint, order_date timestamp_ntz, total_amount decimal(12,2), "
@@ -46,10 +46,9 @@ def test_persistent_merge_is_idempotent(spark):
     feed = _feed(spark)
     late = feed.filter("loaded_at < timestamp_ntz'2025-01-03 00:00:00'")
     early = feed.filter("loaded_at >= timestamp_ntz'2025-01-03 00:00:00'")
-    name = "test_current_orders_merge"
-    merge_into_current(early, name)
-    merge_into_current(late, name)
-    merge_into_current(late, name)
-    got = read_current(spark, name)
+    log = OrderLog(spark, scratch_path(spark, "test-merge"))
+    for batch, name in ((early, "early"), (late, "late"), (late, "late again")):
+        log.append(batch, name)
+    got = log.current()
     assert got.count() == 3
     assert sorted(got.collect()) == sorted(current_orders(feed).collect())
