@@ -76,6 +76,19 @@ def global_tiles(df: DataFrame, keys: Sequence[SortKey], tiles: int, output: str
     return numbered.withColumn(output, ntile(F.col("_rn"), F.col("_n"), tiles)).drop("_rn", "_n")
 
 
+def nth_in_group(df: DataFrame, groups: Sequence[str], value: str, n: Column) -> DataFrame:
+    """The ``n``-th smallest ``value`` of each group, exactly.
+
+    ``n`` is an expression of the group's number of rows, ``_size``. The rows of all
+    groups are sorted and numbered as one sequence, so no group has to fit in one task.
+    """
+    sequence = global_row_number(df.select(*groups, value), [*[(g, True) for g in groups], (value, True)], "_at")
+    wanted = sequence.groupBy(*groups).agg(F.min("_at").alias("_first"), F.count("*").alias("_size")).select(
+        *groups, (F.col("_first") + n - 1).alias("_at")
+    )
+    return wanted.join(sequence.select("_at", value), "_at").drop("_at")
+
+
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int = 1,
                   output: str | None = None) -> DataFrame:
     """The first ``k`` rows of each group in the given order (planned as a

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from shoplens.context import store_root, tune
 from shoplens.model import DEFAULT_AS_OF, schema_of
-from shoplens.plans import affinity, catalogue, checks, customers, estimates, orders, pricing, sales, supply, usage
+from shoplens.plans import (
+    affinity, catalogue, checks, close, customers, estimates, followup, fulfillment, orders, pricing, recommendations, reviews,
+    sales, supply, usage,
+)
 from shoplens.sources import layout
 from shoplens.sources.folders import fingerprint
 from shoplens.sources.order_log import OrderLog
@@ -184,6 +187,35 @@ def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_report(report, "price_elasticity", DEFAULT_AS_OF)
 
 
+def customer_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.customer_recommendations(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def fulfillment_bottlenecks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fulfillment.fulfillment_bottlenecks(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def reconcile_monthly_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return close.reconcile_monthly_close(_tables(spark, data_dir))
+
+
+def load_review_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the folder's review batch into the review table kept for it."""
+    t = _tables(spark, data_dir)
+    table = reviews.ReviewTable(t, _home(spark, data_dir, "reviews"))
+    files = fingerprint(spark, f"{data_dir}/review_imports.parquet")
+    table.load(t["review_imports"], hashlib.sha256(repr(files).encode()).hexdigest()[:32])
+    return table.rows()
+
+
+def forecast_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.forecast_accuracy(_tables(spark, data_dir), DEFAULT_AS_OF)
+
+
+def rfm_segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.rfm_segment_migration(_tables(spark, data_dir))
+
+
 # Order feed, usage log and estimates.
 
 def _home(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -284,6 +316,14 @@ def write_order_items_clustered_job(spark: SparkSession, data_dir: str) -> DataF
     return layout.write_order_items_clustered(_tables(spark, data_dir)["order_items"])
 
 
+def current_orders_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders with their lines, from the two tables that the nightly refresh also builds."""
+    t = _tables(spark, data_dir)
+    orders_by_month = layout.write_current_orders_by_month(t["order_headers"])
+    lines_by_month = layout.write_current_lines_by_month(t["order_headers"], t["order_items"])
+    return layout.orders_with_lines(orders_by_month, lines_by_month)
+
+
 def low_stock_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.low_stock_extract(_tables(spark, data_dir)["inventory"])
 

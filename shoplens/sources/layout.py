@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import add_days, parse_ts, ts_lit
 from shoplens.functions.numbers import int_div
+from shoplens.model import column_names
 from shoplens.sources.store import DATABASE, _quote, ensure_database, write_version
 
 
@@ -117,6 +118,16 @@ def write_current_lines_by_month(orders: DataFrame, items: DataFrame, name: str
     return spark.table(publish(spark, name, path, partitioned=True)).select(*columns)
 
 
+def orders_with_lines(orders_by_month: DataFrame, lines_by_month: DataFrame) -> DataFrame:
+    """One row for each line of each order, and one without line columns for an order
+    that has none. Both tables hold an order in one month, so a filter on
+    ``order_month`` reads that month's folders only."""
+    keys = ["order_month", "order_id"]
+    columns = [*keys, *[c for c in orders_by_month.columns if c not in keys]]
+    line_columns = [c for c in column_names("order_items") if c != "order_id"]
+    return orders_by_month.select(*columns).join(lines_by_month.select(*keys, *line_columns), keys, "left")
+
+
 def read_orders_date_range(spark: SparkSession, start, end, name: str = "orders_by_day") -> DataFrame:
     """Orders with ``start <= order_date < end`` from the day-partitioned table.
 

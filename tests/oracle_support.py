@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "customers", "suppliers", "products", "order_headers", "order_items", "inventory",
     "inventory_transactions", "product_reviews", "price_history", "query_jobs",
+    "order_milestones", "review_imports",
 )
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "shoplens" / "plans"
