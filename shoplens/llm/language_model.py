@@ -9,16 +9,18 @@ every word its first class. Then, round by round, the classes beside every word
 vocabulary are counted and the word chooses anew. Words that training never saw take
 the class of their ending.
 
-Counts, neighbours and classes of the words stay distributed. A bounded number of the
-most frequent words travels to the tasks; what concerns the others is joined.
+A word finds its class in a table of fixed size by its hash, so every task can hold the
+classes of any vocabulary; words that share an entry choose together. The words' own
+counts stay distributed: a bounded number of the most frequent ones travels to the
+tasks, and those of the others are joined.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +29,28 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import arrow_schema_of, map_texts, narrow, stored, to_batch
+from shoplens.context import stored
+from shoplens.llm.batches import arrow_schema_of, narrow, to_batch
 
 CLASSES = 32
 # Units of the first clustering: so many frequent words, and so many endings for all other words.
 WORD_UNITS = 300
 ENDING_UNITS = 210
 ENDING_BYTES = 3
-# Words whose counts and classes every task holds; those of all others are joined.
+# Entries of the table of classes, and of the blocks in which tasks pass on what they count for it.
+SLOT_BITS, BLOCK_BITS = 24, 14
+SLOTS, BLOCK = 1 << SLOT_BITS, 1 << BLOCK_BITS
+# Words whose counts every task holds, at most; those of all others are joined.
 FREQUENT_WORDS = 200_000
 EXCHANGE_ROUNDS = 20
 # Most rounds in which all words choose their class anew; they end once the likelihood stops rising.
 WORD_ROUNDS = 3
 FOLDS, HELD_OUT_FOLD = 7, 2
-# Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 500_000
-# Tokens whose bigrams a task counts at once, and words that choose their class at once.
+# Distinct words that a task remembers before it begins anew.
+KNOWN_WORDS = 500_000
+# Tokens whose neighbours a task counts at once, and texts that it holds as words at once.
 COUNTED_TOKENS = 4_000_000
-CHOOSING_WORDS = 20_000
+TEXTS_AT_ONCE = 500
 
 # The end of a text is a token too; words are never empty.
 END = b""
@@ -67,7 +73,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 counts.update((text or b"").lower().split())
             counts[END] += len(batch)
-            if len(counts) > COUNTED_WORDS:
+            if len(counts) > KNOWN_WORDS:
                 yield to_batch({"word": list(counts), "n": list(counts.values())}, schema)
                 counts.clear()
         yield to_batch({"word": list(counts), "n": list(counts.values())}, schema)
@@ -100,26 +106,158 @@ def choose_units(counts: DataFrame) -> Units:
     return Units(known, {bytes(r.ending): 2 + len(top) + i for i, r in enumerate(endings.collect())})
 
 
-def unit_bigrams(docs: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit follows each other one. A text begins after the end of another."""
-    size = len(units)
-    schema = arrow_schema_of(docs, "pair long, n long")
+def slot_of(word: bytes) -> int:
+    """The word's entry in the table of classes. The end of a text has entry 0 to itself."""
+    return max(zlib.crc32(word) >> (32 - SLOT_BITS), 1) if word else 0
+
+
+def _from_blocks(rows: DataFrame, empty: int, kind: type) -> np.ndarray:
+    """A table of all slots from rows of (block, cells). Its size doesn't depend on the data."""
+    table = np.full(SLOTS, empty, kind)
+    for row in rows.collect():
+        table[row.block * BLOCK : (row.block + 1) * BLOCK] = np.frombuffer(row.cells, kind)
+    return table
+
+
+def slot_units(counts: DataFrame, units: Units) -> np.ndarray:
+    """The unit of each slot's most frequent word, -1 where there is none."""
+    schema = arrow_schema_of(counts, "slot int, unit int, n long")
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            yield to_batch({"slot": list(map(slot_of, words)), "unit": units.of(words), "n": batch.column(1)}, schema)
+
+    best = F.max(F.struct("n", "unit")).alias("best")
+    found = counts.select("word", "n").mapInArrow(name, "slot int, unit int, n long").groupBy("slot").agg(best)
+    pairs = found.select(F.shiftright("slot", BLOCK_BITS).alias("block"), "slot", F.col("best.unit").alias("unit"))
+    schema = arrow_schema_of(counts, "block int, cells binary")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, (slots, found) in _blocks(batches):
+            cells = np.full(BLOCK, -1, np.int16)
+            cells[slots % BLOCK] = found
+            yield to_batch({"block": [block], "cells": [cells.tobytes()]}, schema)
+
+    return _from_blocks(pairs.repartition("block").sortWithinPartitions("block").mapInArrow(gather, "block int, cells binary"), -1, np.int16)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The other columns' values of each block, from number columns sorted by block."""
+    block, parts = None, []
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        for start, end in _runs(columns[0]):
+            if columns[0][start] != block:
+                if parts:
+                    yield block, [np.concatenate(c) for c in zip(*parts)]
+                block, parts = int(columns[0][start]), []
+            parts.append([c[start:end] for c in columns[1:]])
+    if parts:
+        yield block, [np.concatenate(c) for c in zip(*parts)]
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values begins and ends."""
+    cuts = np.flatnonzero(np.diff(values)) + 1
+    return zip([0, *cuts], [*cuts, len(values)]) if len(values) else iter(())
+
+
+class _Vocabulary(dict):
+    """Numbers words as they come, and keeps each one's slot and count. The end of a text is 0."""
+
+    def __init__(self, counts: dict[bytes, int], units: Units, of_slot: np.ndarray):
+        super().__init__()
+        self.counts, self.units, self.of_slot = counts, units, of_slot
+        self.new: list[bytes] = []
+        self.words, self.slots, self.n = np.zeros(0, object), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self[END]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+    def learn(self) -> None:
+        """Look up the words met since the last call. A count of -1 has to be joined."""
+        slots = np.array(list(map(slot_of, self.new)), np.int32)
+        # A word that training can't have seen goes by its ending, in entries behind the table.
+        unseen = np.flatnonzero(self.of_slot[slots] < 0)
+        slots[unseen] = SLOTS + np.array(self.units.of([self.new[i] for i in unseen]), np.int32)
+        words = np.empty(len(self.new), object)
+        words[:] = self.new
+        self.words = np.append(self.words, words)
+        self.slots = np.append(self.slots, slots)
+        self.n = np.append(self.n, np.array([self.counts.get(w, -1) for w in self.new], np.int64))
+        self.new = []
+
+
+def encode(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """Each text as ``slots`` (of its tokens), with the summed ``logs`` and number (``known``) of
+    its frequent words, and its other words as ``rare``. ``row`` tells rows apart, as ids may repeat."""
+    kind = "row long, doc_id long, training boolean, n_tokens long, slots binary, logs double, known long, rare array<binary>"
+    schema = arrow_schema_of(docs, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        known = _Vocabulary(*model.value)
+        for whole in batches:
+            for first in range(0, len(whole), TEXTS_AT_ONCE):
+                batch, line, sizes = whole.slice(first, TEXTS_AT_ONCE), [], []
+                for text in batch.column(1).cast(pa.binary()).to_pylist():
+                    before = len(line)
+                    line.extend(map(known.__getitem__, (text or b"").lower().split()))
+                    line.append(0)
+                    sizes.append(len(line) - before)
+                known.learn()
+                at, ends = np.array(line), np.cumsum(sizes)
+                starts, n, slots = ends - sizes, known.n[at], known.slots[at]
+                rare = np.flatnonzero(n < 0)
+                offsets = np.searchsorted(rare, np.r_[starts, len(at)]).astype(np.int32)
+                yield to_batch({
+                    "row": np.arange(row, row + len(batch)), "doc_id": batch.column(0), "training": batch.column(2), "n_tokens": sizes,
+                    "slots": [slots[a:b].tobytes() for a, b in zip(starts, ends)],
+                    "logs": np.add.reduceat(np.log10(np.maximum(n, 0) + 1), starts), "known": np.add.reduceat((n > 0).astype(np.int64), starts),
+                    "rare": pa.ListArray.from_arrays(offsets, pa.array(known.words[at[rare]].tolist(), pa.binary())).cast(schema.field("rare").type),
+                }, schema)
+                row += len(batch)
+                if len(known) > KNOWN_WORDS:
+                    known = _Vocabulary(*model.value)
+
+    return docs.withColumn("training", ~held_out()).mapInArrow(run, kind)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], end: int) -> Iterator[np.ndarray]:
+    """The slots of many texts as one line that begins with the end of another text."""
+    parts, size = [], 0
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            parts.append(text)
+            size += len(text) // 4
+            if size > COUNTED_TOKENS:
+                yield np.r_[np.int32(end), np.frombuffer(b"".join(parts), np.int32)]
+                parts, size = [], 0
+    if parts:
+        yield np.r_[np.int32(end), np.frombuffer(b"".join(parts), np.int32)]
+
+
+def bigrams(texts: DataFrame, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of slots follows each other one in ``texts`` (column ``slots``)."""
+    schema = arrow_schema_of(texts, "pair long, n long")
+    sent, end = texts.sparkSession.sparkContext.broadcast(groups), slot_of(END)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            line = [_END_UNIT]
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
-                line.extend(units.of((text or b"").lower().split()))
-                line.append(_END_UNIT)
-            line = np.array(line, np.int64)
-            total += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
+        for line in _lines(batches, end):
+            of = sent.value[line].astype(np.int64)
+            total += np.bincount(of[:-1] * size + of[1:], minlength=size * size)
         pairs = np.flatnonzero(total)
         yield to_batch({"pair": pairs, "n": total[pairs]}, schema)
 
     out = np.zeros(size * size)
-    for pair, n in docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
         out[pair] = n
+    sent.destroy()
     return out.reshape(size, size)
 
 
@@ -166,96 +304,6 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
     return of
 
 
-class _Numbered(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def word_ids(words: list[bytes], ranks: dict[bytes, int]) -> np.ndarray:
-    """The rank of a frequent word, and a negative hash of any other. Words that share a hash share a class."""
-    def hashed(word: bytes) -> int:
-        return -1 - (int.from_bytes(blake2b(word, digest_size=8).digest()) >> 1)
-
-    return np.array([ranks[w] if w in ranks else hashed(w) for w in words], np.int64)
-
-
-def word_bigrams(docs: DataFrame, ranks: Broadcast) -> DataFrame:
-    """How often (``n``) the word ``second`` follows the word ``first``, by their ids."""
-    kind = "first long, second long, n long"
-    schema = arrow_schema_of(docs, kind)
-
-    def count(line: list[int], numbers: _Numbered) -> pa.RecordBatch:
-        ids, at = word_ids(list(numbers), ranks.value), np.array(line, np.int64)
-        pairs, n = np.unique(at[:-1] * len(ids) + at[1:], return_counts=True)
-        return to_batch({"first": ids[pairs // len(ids)], "second": ids[pairs % len(ids)], "n": n}, schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Numbered()
-        line = [numbers[END]]
-        for batch in batches:
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
-                line.extend(map(numbers.__getitem__, (text or b"").lower().split()))
-                line.append(0)
-                if len(line) > COUNTED_TOKENS:
-                    yield count(line, numbers)
-                    numbers = _Numbered()
-                    line = [numbers[END]]
-        yield count(line, numbers)
-
-    return docs.mapInArrow(run, kind).groupBy("first", "second").agg(F.sum("n").alias("n"))
-
-
-def neighbour_classes(bigrams: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each word's ``id``, ``class`` and ``beside``: how often (n) each class follows it (slot = class)
-    and precedes it (slot = CLASSES + class)."""
-    frequent, others = F.broadcast(classes.filter("id >= 0")), classes.filter("id < 0")
-    rows = classes.select("id", F.lit(2 * CLASSES).alias("slot"), F.col("class").cast("long").alias("n"))
-    beside = None
-    for word, other, side in (("first", "second", 0), ("second", "first", CLASSES)):
-        pairs = bigrams.select(F.col(word).alias("word"), F.col(other).alias("id"), "n")
-        for known, those in ((frequent, "id >= 0"), (others, "id < 0")):
-            part = pairs.filter(those).join(known, "id").select(F.col("word").alias("id"), (F.col("class") + side).alias("slot"), "n")
-            beside = part if beside is None else beside.unionAll(part)
-    rows = rows.unionAll(beside.groupBy("id", "slot").agg(F.sum("n").alias("n")))
-    own = F.col("slot") == 2 * CLASSES
-    return rows.groupBy("id").agg(
-        F.max(F.when(own, F.col("n"))).cast("int").alias("class"),
-        F.collect_list(F.when(~own, F.struct("slot", "n"))).alias("beside"),
-    )
-
-
-def _beside(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, classes and a row of neighbour counts for each word, for a bounded number of words at a time."""
-    for start in range(0, len(batch), CHOOSING_WORDS):
-        part = batch.slice(start, CHOOSING_WORDS)
-        lists, found = part.column(2), part.column(2).flatten()
-        out = np.zeros((len(part), 2 * CLASSES))
-        word = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
-        out[word, found.field(0).to_numpy()] = found.field(1).to_numpy()
-        yield part.column(0).to_numpy(), part.column(1).to_numpy(), out
-
-
-def class_bigrams(beside: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    kind = "pair long, n long"
-    schema = arrow_schema_of(beside, kind)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((CLASSES, CLASSES))
-        for batch in batches:
-            for _, own, counts in _beside(batch):
-                table += np.eye(CLASSES)[own].T @ counts[:, :CLASSES]
-        yield to_batch({"pair": np.arange(CLASSES**2), "n": table.ravel().astype(np.int64)}, schema)
-
-    out = np.zeros(CLASSES**2)
-    for pair, n in beside.mapInArrow(run, kind).groupBy("pair").agg(F.sum("n")).collect():
-        out[pair] = n
-    return out.reshape(CLASSES, CLASSES)
-
-
 def likelihood(table: np.ndarray) -> float:
     """The log likelihood of the training text under its class bigrams, but for a constant."""
     def xlogx(x: np.ndarray) -> float:
@@ -278,65 +326,103 @@ def best_classes(own: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.n
     return np.where(own == 0, 0, best)
 
 
-def exchange_words(bigrams: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Let every word choose its class by its neighbours, from the given classes (``id``, ``class``) on.
-
-    Returns the likeliest classes found and their bigrams.
-    """
-    kind = "id long, class int"
-    schema = arrow_schema_of(bigrams, kind)
-    best = None
-    for left in range(WORD_ROUNDS, -1, -1):
-        bigrams.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(CHOOSING_WORDS))
-        beside = stored(neighbour_classes(bigrams, classes), "neighbour-classes")
-        table = class_bigrams(beside)
-        if best and likelihood(table) <= likelihood(best[1]):
+def choose_classes(texts: DataFrame, classes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Let every word choose its class by the classes beside it, given all classes and their bigrams."""
+    context, end = texts.sparkSession.sparkContext, slot_of(END)
+    sent = context.broadcast(classes)
+    kind = "block int, cells binary, counts binary"
+    schema = arrow_schema_of(texts, kind)
+    width = 2 * CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for line in _lines(batches, end):
+            of, line = sent.value[line].astype(np.int64), line.astype(np.int64)
+            # What follows each word but the last, and what precedes each word but the first.
+            cells = np.r_[line[:-1] * width + of[1:], line[1:] * width + CLASSES + of[:-1]]
+            cells, n = np.unique(cells[cells < SLOTS * width], return_counts=True)
+            blocks = cells // (BLOCK * width)
+            runs = list(_runs(blocks))
+            cells, n = (cells % (BLOCK * width)).astype(np.uint32), n.astype(np.uint32)
+            yield to_batch({
+                "block": blocks[[a for a, _ in runs]], "cells": [cells[a:b].tobytes() for a, b in runs],
+                "counts": [n[a:b].tobytes() for a, b in runs],
+            }, schema)
+
+    out = arrow_schema_of(texts, "block int, cells binary")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen(block: int, beside: np.ndarray) -> pa.RecordBatch:
+            own = sent.value[block * BLOCK : (block + 1) * BLOCK].copy()
+            beside = beside.reshape(BLOCK, width)
+            used = np.flatnonzero(beside.any(axis=1))
+            own[used] = best_classes(own[used].astype(np.int64), beside[used], table)
+            return to_batch({"block": [block], "cells": [own.tobytes()]}, out)
+
+        last, beside = None, np.zeros(BLOCK * width)
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            for a, b in _runs(numbers):
+                if last is not None and numbers[a] != last:
+                    yield chosen(last, beside)
+                    beside = np.zeros(BLOCK * width)
+                last = int(numbers[a])
+                cells, n = [np.frombuffer(b"".join(batch.column(i).slice(a, b - a).to_pylist()), np.uint32) for i in (1, 2)]
+                beside += np.bincount(cells, n, BLOCK * width)
+        if last is not None:
+            yield chosen(last, beside)
+
+    counted = texts.mapInArrow(count, kind).repartition("block").sortWithinPartitions("block")
+    found = classes.copy()
+    found[:SLOTS] = _from_blocks(counted.mapInArrow(choose, "block int, cells binary"), 0, np.uint8)
+    sent.destroy()
+    return found
+
+
+def exchange_words(texts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rounds in which all words choose, from the given classes on. Returns the likeliest classes and their bigrams."""
+    table = bigrams(texts, classes, CLASSES)
+    for _ in range(WORD_ROUNDS):
+        moved = choose_classes(texts, classes, table)
+        after = bigrams(texts, moved, CLASSES)
+        if likelihood(after) <= likelihood(table):
             break
-        best = classes, table
-        if left:
-            def choose(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for ids, own, counts in _beside(batch):
-                        yield to_batch({"id": ids, "class": best_classes(own, counts, table)}, schema)
-
-            classes = stored(beside.mapInArrow(choose, kind), "word-classes")
-    return best
+        classes, table = moved, after
+    return classes, table
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """Everything of the model but the words' counts and classes."""
+def words_of_classes(counts: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How many distinct words each class has."""
+    schema = arrow_schema_of(counts, "class int, n long")
+    sent = counts.sparkSession.sparkContext.broadcast(classes)
 
-    units: Units
-    of_unit: np.ndarray
-    # log10 of transition (add-one smoothed) over the target class's emission total.
-    step: np.ndarray
-    tokens: int
-    distinct: int
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            total += np.bincount(sent.value[list(map(slot_of, batch.column(0).to_pylist()))], minlength=CLASSES)
+        yield to_batch({"class": np.arange(CLASSES), "n": total}, schema)
 
+    out = np.zeros(CLASSES)
+    for c, n in counts.select("word").mapInArrow(run, "class int, n long").groupBy("class").agg(F.sum("n")).collect():
+        out[c] = n
+    return out
 
-def train(docs: DataFrame, counts: DataFrame, ranks: Broadcast) -> tuple[ClassModel, DataFrame]:
-    """The model, and ``word``, ``n`` and ``class`` of every word in the training texts."""
-    units = choose_units(counts)
-    of_unit = exchange_clusters(unit_bigrams(docs, units))
-    kind = "word binary, n long, id long, class int"
-    schema = arrow_schema_of(docs, kind)
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column(0).to_pylist()
-            yield to_batch({"word": words, "n": batch.column(1), "id": word_ids(words, ranks.value), "class": of_unit[units.of(words)]}, schema)
+def frequent_words(counts: DataFrame) -> tuple[dict[bytes, int], int]:
+    """The counts of all words from some count on, at most ``FREQUENT_WORDS`` words, and that count.
 
-    named = counts.select("word", "n").mapInArrow(name, kind)
-    first = stored(named.groupBy("id").agg(F.min("class").alias("class")), "word-classes")
-    classes, bigrams = exchange_words(stored(word_bigrams(docs, ranks), "word-bigrams"), first)
-    words = stored(named.drop("class").join(classes, "id").select("word", "n", "id", "class"), "words")
-    n, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for c, total, size in words.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
-        n[c], distinct[c] = total, size
-    moves = bigrams + 1
-    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(n + distinct + 1)
-    return ClassModel(units, of_unit, step, int(n.sum()), int(distinct.sum())), words
+    The number of words is summed for each size of count first, so that no more
+    than the chosen words reach the driver.
+    """
+    size = F.floor(8 * F.log2("n")).alias("size")
+    sizes = counts.groupBy(size).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("size")).collect()
+    total, least = 0, 1 << 62
+    for row in sizes:
+        total += row.words
+        if total > FREQUENT_WORDS:
+            break
+        least = row.least
+    chosen = counts.filter((F.col("n") >= least) | (F.length("word") == 0))
+    return {END: 0} | {bytes(word): n for word, n in chosen.select("word", "n").collect()}, least
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -346,95 +432,52 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     one end), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability under add-one smoothed single words), ``score`` (log10
     probability under the class model) and ``perplexity`` per token. NULL texts count
-    as empty, and rows without an id as training texts.
+    as empty, and rows without an id as training texts. A very long text takes memory
+    of a few times its own length.
     """
     docs = narrow(docs, id_col, text_col)
     context = docs.sparkSession.sparkContext
-    training = docs.filter(~held_out())
-    counts = stored(word_counts(training), "word-counts")
-    frequent = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").collect()]
-    ranks = context.broadcast({w: i for i, w in enumerate(frequent)})
-    model, words = train(training, counts, ranks)
-    n_of, class_of = np.zeros(len(frequent) + 1, np.int64), np.zeros(len(frequent) + 1, np.uint8)
-    for i, n, c in words.filter("id >= 0").select("id", "n", "class").collect():
-        n_of[i], class_of[i] = n, c
-    carried = context.broadcast((n_of, class_of))
-    some_are_rare = len(frequent) == FREQUENT_WORDS
-
-    def run(ids, texts):
-        known, (n_of, class_of) = ranks.value, carried.value
-        logs, tallies, classes, sizes, rest = [], [], [], [], []
-        for text in texts:
-            words = text.lower().split()
-            words.append(END)
-            at = np.array([known.get(w, -1) for w in words])
-            own, missing = class_of[at], np.flatnonzero(at < 0).tolist()
-            unseen = [words[i] for i in missing]
-            own[missing] = model.of_unit[model.units.of(unseen)]
-            found = n_of[at]
-            logs.append(float(np.log10(found + 1).sum()))
-            tallies.append(len(words) - len(missing))
-            sizes.append(len(words))
-            classes.append(own.tobytes())
-            rest.append([{"word": w, "at": i} for w, i in zip(unseen, missing)] if some_are_rare else [])
-        # A key for each row, as ids may repeat; it is stored, so it stays the same.
-        part = TaskContext.get().partitionId() << 40
-        keys = [part + next(numbers) for _ in ids]
-        yield {"row": keys, "doc_id": ids, "n_tokens": sizes, "classes": classes, "logs": logs, "known": tallies, "rest": rest}
-
-    numbers = _Numbers()
-    kind = "row long, doc_id long, n_tokens long, classes binary, logs double, known long, rest array<struct<word:binary,at:int>>"
-    texts = stored(map_texts(docs, run, kind), "text-scores")
-    rare = texts.select("row", F.inline("rest")).join(words, "word").groupBy("row").agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
-        F.count("*").alias("rare_known"),
-        F.collect_list(F.struct("at", "class")).alias("rare"),
-    )
-    kind = "doc_id long, n_tokens long, n_known long, logs double, steps double"
+    counts = stored(word_counts(docs.filter(~held_out())), "word-counts")
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    frequent, least = frequent_words(counts)
+    units = choose_units(counts)
+    of_slot = slot_units(counts, units)
+    model = context.broadcast((frequent, units, of_slot))
+    texts = stored(encode(docs, model), "encoded-texts")
+    model.destroy()
+
+    training = texts.filter("training").select("slots")
+    groups = np.r_[np.where(of_slot < 0, np.int16(_OTHER_UNIT), of_slot), np.arange(len(units), dtype=np.int16)]
+    of_unit = exchange_clusters(bigrams(training, groups, len(units)))
+    classes, table = exchange_words(training, of_unit[groups].astype(np.uint8))
+    moves = table + 1
+    # log10 of transition (add-one smoothed) over the target class's emission total.
+    step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(table.sum(axis=0) + words_of_classes(counts, classes) + 1)
+    sent = context.broadcast(classes)
+    kind = "row long, doc_id long, n_tokens long, logs double, known long, steps double"
     schema = arrow_schema_of(docs, kind)
 
     def add_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            sizes, rare = batch.column(1).to_numpy(), batch.column(5)
-            starts = np.cumsum(sizes) - sizes
-            classes = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).copy()
-            found = rare.flatten()
-            at = np.repeat(starts, rare.value_lengths().fill_null(0).to_numpy()) + found.field(0).to_numpy()
-            classes[at] = found.field(1).to_numpy()
-            before = np.r_[0, classes[:-1]]
-            before[starts] = 0
-            steps = np.add.reduceat(model.step[before, classes], starts)
-            yield to_batch(dict(zip(schema.names, [*batch.columns[:4], steps])), schema)
-
-    scored = texts.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
-        "classes",
-        "rare",
-    ).mapInArrow(add_steps, kind)
-    score = F.col("steps") + F.col("logs")
-    return scored.select(
+            steps = []
+            for slots in batch.column(5).to_pylist():
+                of = sent.value[np.frombuffer(slots, np.int32)]
+                steps.append(float(step[np.r_[np.uint8(0), of[:-1]], of].sum()))
+            yield to_batch(dict(zip(schema.names, [*batch.columns[:5], steps])), schema)
+
+    stepped = texts.select("row", "doc_id", "n_tokens", "logs", "known", "slots").mapInArrow(add_steps, kind)
+    rare = texts.select("row", F.explode("rare").alias("word")).join(counts.filter(F.col("n") < least), "word").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("rare_known")
+    )
+    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
+    score = F.col("steps") + logs
+    return stepped.join(rare, "row", "left").select(
         "doc_id",
         held_out().alias("held_out"),
         "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1)))).alias("base_score"),
+        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
     )
-
-
-class _Numbers:
-    """Counts up from zero, anew in each task."""
-
-    def __init__(self):
-        self.last = -1
-
-    def __next__(self) -> int:
-        self.last += 1
-        return self.last
