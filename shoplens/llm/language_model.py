@@ -422,7 +422,8 @@ def frequent_words(counts: DataFrame) -> tuple[dict[bytes, int], int]:
             break
         least = row.least
     chosen = counts.filter((F.col("n") >= least) | (F.length("word") == 0))
-    return {END: 0} | {bytes(word): n for word, n in chosen.select("word", "n").collect()}, least
+    found = chosen.select("word", "n").toArrow()
+    return {END: 0} | dict(zip(found["word"].to_pylist(), found["n"].to_pylist())), least
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -445,11 +446,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     model = context.broadcast((frequent, units, of_slot))
     texts = stored(encode(docs, model), "encoded-texts")
     model.destroy()
+    del frequent, model
 
     training = texts.filter("training").select("slots")
-    groups = np.r_[np.where(of_slot < 0, np.int16(_OTHER_UNIT), of_slot), np.arange(len(units), dtype=np.int16)]
-    of_unit = exchange_clusters(bigrams(training, groups, len(units)))
-    classes, table = exchange_words(training, of_unit[groups].astype(np.uint8))
+    of_slot[of_slot < 0] = _OTHER_UNIT
+    of_slot = np.append(of_slot, np.arange(len(units), dtype=np.int16))  # the endings' own entries
+    of_unit = exchange_clusters(bigrams(training, of_slot, len(units))).astype(np.uint8)
+    first = of_unit[of_slot]
+    del of_slot
+    classes, table = exchange_words(training, first)
     moves = table + 1
     # log10 of transition (add-one smoothed) over the target class's emission total.
     step = np.log10(moves / moves.sum(axis=1, keepdims=True)) - np.log10(table.sum(axis=0) + words_of_classes(counts, classes) + 1)
