@@ -49,18 +49,18 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
             broadcast_parent: bool = False) -> DataFrame:
     """Child key values (non-NULL) that match no parent key, with their row counts.
 
-    With ``broadcast_parent`` (for a provably small parent such as the product
-    catalogue) the anti-join does not shuffle the child, so a key that most
-    child rows share cannot skew it.
+    Rows are counted per key before they meet the parents, so a key that most child
+    rows share is one row by then. ``broadcast_parent`` is for a provably small parent
+    such as the product catalogue.
     """
-    keys = child.select(F.col(column).alias("key_value")).filter(F.col("key_value").isNotNull())
+    keys = child.select(F.col(column).alias("key_value")).filter(F.col("key_value").isNotNull()).groupBy("key_value").agg(
+        F.count(F.lit(1)).alias("child_rows")
+    )
     parents = parent.select(F.col(parent_key).alias("key_value")).distinct()
     if broadcast_parent:
         parents = F.broadcast(parents)
     return (
         keys.join(parents, "key_value", "left_anti")
-        .groupBy("key_value")
-        .agg(F.count(F.lit(1)).alias("child_rows"))
         .select(F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
                 F.col("key_value").cast("bigint"), F.col("child_rows").cast("bigint"))
     )

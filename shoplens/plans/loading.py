@@ -17,6 +17,7 @@ from shoplens.context import BROADCAST_ROW_LIMIT, materialize
 from shoplens.functions.numbers import computed_line_total, dec
 from shoplens.functions.text import folded
 from shoplens.model import ALLOWED_VALUES, FOREIGN_KEYS, SHOP_TABLES, primary_key, schema_of
+from shoplens.operators.quality import orphans
 from shoplens.operators.versions import current_orders
 from shoplens.plans.checks import table_rules
 from shoplens.sources.store import write_version
@@ -79,12 +80,11 @@ def _with_reasons(df: DataFrame, table: str, conformed: dict[str, DataFrame], t_
     for child, column, parent in FOREIGN_KEYS:
         if child != table:
             continue
-        flag = f"_has_{column}"
-        parents = conformed[parent].select(F.col(primary_key(parent)).alias(column)).distinct().withColumn(flag, F.lit(True))
-        if t_small(parent):
-            parents = F.broadcast(parents)
-        out = out.join(parents, column, "left")
-        reasons.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan:{column}")))
+        # Only keys without a parent are joined back: few, so Spark broadcasts them, and rows without a key stay where they are.
+        orphaned = orphans(df, child, column, conformed[parent], primary_key(parent), broadcast_parent=t_small(parent))
+        flag = f"_orphan_{column}"
+        out = out.join(orphaned.select(F.col("key_value").alias(flag)), F.col(column) == F.col(flag), "left")
+        reasons.append(F.when(F.col(flag).isNotNull(), F.lit(f"orphan:{column}")))
     result = out.withColumn("_reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull()))
     return result.select(*df.columns, "_reasons")
 
