@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.core.broadcast import Broadcast
 from tokenizers import Tokenizer
 
 from shoplens.context import scratch_path
-from shoplens.llm import decontaminate, language_model, licenses, pieces, quality, recompression, simhash, suffixes, tokenstore, topk
+from shoplens.llm import decontaminate, language_model, licenses, pieces, quality, recompression, repeats, simhash, suffixes, tokenstore, topk
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -110,11 +111,14 @@ def _made_up_copies(spark):
     for _ in range(60):
         parts = [passages[k].split()[a : a + n] for k, a, n in zip(rng.integers(0, 7, 3), rng.integers(0, 30, 3), rng.integers(5, 60, 3))]
         texts.append(" ".join(w for p in parts for w in p))
-    rows = [*enumerate(texts + texts[:5]), (0, texts[0]), (70, None)]
+    varied = [" ".join([*(f"a{i}x{k}" for k in range(20)), *passages[0].split()[:20], *(f"b{i % 9}x{k}" for k in range(30))]) for i in range(40)]
+    rows = [*enumerate(texts + texts[:5] + varied), (0, texts[0]), (200, None)]
     return rows, spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("large_name", [repeats.LARGE_NAME, 1])
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, large_name):
+    monkeypatch.setattr(repeats, "LARGE_NAME", large_name)
     rows, docs = _made_up_copies(spark)
     seen, want = set(), {}
     for doc_id, text in dict(rows).items():
@@ -129,7 +133,9 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert len(got) == len(rows) and all(bytes(r.kept) == want[r.doc_id] for r in got)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("large_name", [repeats.LARGE_NAME, 1])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, large_name):
+    monkeypatch.setattr(repeats, "LARGE_NAME", large_name)
     rows, docs = _made_up_copies(spark)
     words = {i: (t or "").split() for i, t in dict(rows).items()}
     windows = [(i, k, tuple(w[k : k + 35])) for i, w in words.items() for k in range(len(w) - 34)]
