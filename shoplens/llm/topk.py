@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.context import scratch_path
+from shoplens.context import scratch_path, stored
 from shoplens.llm.batches import arrow_schema_of, to_batch
 
 # Segments of each resolution, coarse to fine.
 RESOLUTIONS = (4, 16)
 SCALE = 1024
 QUERIES_OF_BLOCK = 8192
+# Candidates that are compared with a block of queries at once.
+CANDIDATES_OF_STEP = 1024
 # Integer products of doubles are exact up to here.
 _EXACT = 2.0**53
 
@@ -47,6 +49,17 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean * root, deviation * root])
 
 
+def _matrix(column: pa.Array, width: int, rows: int = -1) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, width)
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, however large the session's batches are."""
+    for batch in batches:
+        for start in range(0, len(batch), CANDIDATES_OF_STEP):
+            yield batch.slice(start, CANDIDATES_OF_STEP)
+
+
 def products(query: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """Exact integer inner products, kept within the range of a long."""
     if (np.abs(candidates) @ np.abs(query)).max(initial=0) < _EXACT:
@@ -64,8 +77,8 @@ class Best:
         self.score = [np.empty(0, np.int64)] * len(ids)
         self.found = [np.empty(0, np.int64)] * len(ids)
 
-    def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        levels = [segment_statistics(vectors, n) for n in RESOLUTIONS]
+    def offer(self, ids: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray]) -> None:
+        """Try some candidates, given with their statistics on each level."""
         # Room for the rounding of the bounds themselves.
         slack = 1e-9 * (np.linalg.norm(vectors, axis=1).max(initial=0) * np.linalg.norm(self.queries, axis=1) + 1)
         coarse = self.levels[0] @ levels[0].T
@@ -92,12 +105,26 @@ def top_k(
     is left out; vectors without an id, of another length than the query, NULL or
     with NULL or non-finite components take no part. Scores beyond a long stay at its limits.
 
-    Queries go to the tasks in blocks of bounded size; each block is one pass over
-    the candidates, which are never shuffled. Only each task's best rows are. They are
-    stored before the next block is read, so one block at a time is held.
+    The candidates' statistics are computed and stored once. Queries go to the tasks in
+    blocks of bounded size; each block is one pass over the stored candidates, which are
+    never shuffled. Only each task's best rows are. They are stored before the next block
+    is read, so a task holds one block of queries and few candidates at a time.
     """
     asked = scaled(queries, id_col, vector_col).dropna(subset="vec_id")
-    pool = scaled(candidates, id_col, vector_col).dropna(subset="vec_id")
+    measured = "vec_id long, v array<double>, " + ", ".join(f"level{n} array<double>" for n in RESOLUTIONS)
+    measured_schema = arrow_schema_of(candidates, measured)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _steps(batches):
+            widths_here = batch.column(1).value_lengths().to_numpy()
+            for width in np.unique(widths_here):
+                own = batch.filter(pa.array(widths_here == width))
+                levels = [segment_statistics(_matrix(own.column(1), width), n) for n in RESOLUTIONS]
+                columns = [own.column(0), own.column(1), *(list(level) for level in levels)]
+                yield to_batch(dict(zip(measured_schema.names, columns)), measured_schema)
+
+    pool = scaled(candidates, id_col, vector_col).dropna(subset="vec_id").filter(F.size("v") > 0)
+    pool = stored(pool.mapInArrow(measure, measured), "measured-vectors")
     widths = asked.groupBy(F.size("v").alias("width")).count().filter("width > 0").collect()
     kind = "query_id long, vec_id long, score long"
     schema = arrow_schema_of(candidates, kind)
@@ -115,10 +142,10 @@ def top_k(
 
             def search(batches: Iterator[pa.RecordBatch], carried=carried, width=width) -> Iterator[pa.RecordBatch]:
                 best = Best(*carried.value, k)
-                for batch in batches:
-                    if len(batch):
-                        vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-                        best.offer(batch.column(0).to_numpy(zero_copy_only=False), vectors)
+                for batch in _steps(batches):
+                    ids, vectors, *levels = batch.columns
+                    levels = [_matrix(level, -1, len(ids)) for level in levels]
+                    best.offer(ids.to_numpy(zero_copy_only=False), _matrix(vectors, width), levels)
                 for q, score, ids in zip(best.ids, best.score, best.found):
                     yield to_batch({"query_id": np.full(len(ids), q), "vec_id": ids, "score": score}, schema)
 
