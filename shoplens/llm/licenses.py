@@ -2,7 +2,8 @@
 
 Whole header comments and whole licence files are compared with full licence texts and
 standard headers, then their paragraphs, and last single lines with short notices: each
-by the cosine of sparse TF-IDF vectors. A licence file, such as LICENSE or COPYING, speaks for its
+by the cosine of sparse TF-IDF vectors. Where no line is like a notice, its clauses are
+tried. An SPDX-License-Identifier line needs no comparison and goes first. A licence file, such as LICENSE or COPYING, speaks for its
 directory and everything below it, unless a file or a deeper directory says otherwise.
 All steps are DataFrame functions.
 """
@@ -77,6 +78,10 @@ _TERM = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
 # A comment that opens a file, by its marks around it; or else a line of one, by the mark before it.
 _COMMENT = r"""(?s)\A(?:#![^\n]*\n)?\s*(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?''')"""
 _COMMENT_LINE = r"^\s*(#|//|--|;|%|\*|$)"
+# An SPDX expression, such as "MIT OR Apache-2.0", up to the end of its comment.
+_SPDX = r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9.+-]+\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9.+-]+\)?)*)"
+# Clauses of a line are apart by sentence marks before a space, by brackets, bars and spaced dashes.
+_CLAUSE = r"[.;:,!][ \t]+|[()\[\]|]|[ \t]+[-\x{2013}\x{2014}*][ \t]+|\R"
 # Paragraphs are apart by lines without letters and digits.
 _BETWEEN = r"\R[^\p{L}\p{N}\n]*\R"
 
@@ -129,8 +134,9 @@ def header() -> Column:
 def notices(files: DataFrame) -> DataFrame:
     """The best-matching licence of each file that holds a notice: ``path``, ``license``, ``similarity``.
 
-    A header or licence file that matches as a whole goes before its paragraphs, and
-    they before single lines. Of equal matches the licence that sorts first wins.
+    An SPDX line goes first, with similarity 1, then a header or licence file that matches
+    as a whole, its paragraphs, single lines, and the clauses of lines. Of equal matches the
+    licence that sorts first wins.
     """
     files = files.filter(F.col("text").rlike(NOTICE))
 
@@ -141,7 +147,11 @@ def notices(files: DataFrame) -> DataFrame:
     whole = F.array(F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(header()))
     long = parts(0, whole).unionByName(parts(1, F.split("text", _BETWEEN)))
     each = similar(long, passages(), MIN_PASSAGE_SIMILARITY).unionByName(
-        similar(parts(2, F.split("text", r"\R")), TEMPLATES, MIN_SIMILARITY)
+        similar(parts(2, F.split("text", r"\R")).unionByName(parts(3, F.split("text", _CLAUSE))), TEMPLATES, MIN_SIMILARITY)
+    )
+    stated = F.regexp_extract("text", _SPDX, 1)
+    each = each.unionByName(
+        files.filter(stated != "").select("path", F.lit(-1).alias("rank"), stated.alias("license"), F.lit(1.0).alias("similarity"))
     )
     best = F.min(F.struct("rank", (-F.col("similarity")).alias("less"), "license"))
     return each.groupBy("path").agg(best.alias("best")).select("path", "best.license", (-F.col("best.less")).alias("similarity"))
@@ -151,16 +161,19 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """The licence that holds for each file.
 
     Returns a row for each input row: ``path``, ``license``, ``similarity`` of the
-    notice, and ``declared_in``, the file or directory whose notice it is. A file's
+    notice, ``declared_in``, the file or directory whose notice it is, and ``choices``,
+    all licences that it declares, sorted. A file's
     own notice goes first, then that of the nearest directory above with a licence
     file. Files under neither, and rows without a path, have NULLs. Rows that share a
-    path are one file. Of several licence files in a directory the best match counts.
+    path are one file. Of several licence files in a directory the best match is the
+    ``license``, and ``choices`` has them all.
     """
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     own = notices(files.filter(F.col("path").isNotNull()))
     folder = lambda path: F.regexp_replace(path, "(^|/)[^/]*$", "")
     spoken = own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder("path").alias("above")).agg(
-        F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("said")
+        F.min(F.struct((-F.col("similarity")).alias("less"), "license")).alias("said"),
+        F.array_sort(F.collect_set("license")).alias("choices"),
     )
     # Directories, not files, look for their ancestors: there are far fewer of them.
     folders = files.filter(F.col("path").isNotNull()).select(folder("path").alias("folder")).distinct()
@@ -170,7 +183,7 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
         folders.select("folder", F.explode(F.array_distinct(ancestors)).alias("above"))
         .join(spoken, "above")
         .groupBy("folder")
-        .agg(F.max_by(F.struct("above", "said"), F.length("above")).alias("near"))
+        .agg(F.max_by(F.struct("above", "said", "choices"), F.length("above")).alias("near"))
     )
     return (
         files.select("path", folder("path").alias("folder"))
@@ -181,5 +194,6 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
             F.coalesce("license", "near.said.license").alias("license"),
             F.coalesce("similarity", -F.col("near.said.less")).alias("similarity"),
             F.when(F.col("license").isNotNull(), F.col("path")).otherwise(F.col("near.above")).alias("declared_in"),
+            F.when(F.col("license").isNotNull(), F.array("license")).otherwise(F.col("near.choices")).alias("choices"),
         )
     )
