@@ -210,7 +210,11 @@ def contamination_digest(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without contaminated ones, all columns kept. Rows that share an id go if any of them is contaminated."""
-    gone = contamination(docs, benchmark, id_col, text_col).filter("contaminated")
-    gone = gone.select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone_id")), "left_anti")
+    """``docs`` without contaminated ones, all columns kept.
+
+    Rows go by a 64-bit hash of id and text, so each is judged by its own text, whatever its id.
+    """
+    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    keyed = docs.select(row.alias("doc_id"), F.col(text_col).alias("text"))
+    gone = contamination(keyed, benchmark).filter("contaminated").select(F.col("doc_id").alias("_gone_row")).distinct()
+    return docs.join(gone, row == F.col("_gone_row"), "left_anti")

@@ -15,6 +15,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +156,11 @@ def held_out(column: str = "doc_id", folds: int = 5, fold: int = 0):
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
+    return known.dropna().distinct()
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document, learning from labelled documents outside the held-out fold.
 
@@ -164,8 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     id are scored. Without any labels every score is 0.5.
     """
     table = materialize(statistics_table(narrow(docs, id_col, text_col)))
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    model = fit(table.filter(~held_out()).join(known.dropna().distinct(), "doc_id"))
+    model = fit(table.filter(~held_out()).join(_known(labels), "doc_id"))
 
     def run(batches):
         for batch in batches:
@@ -178,7 +183,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those scored as low quality. Rows that share an id go if any of them is rejected."""
-    rejected = score_quality(docs, labels, id_col, text_col).filter("predicted = 0")
-    rejected = rejected.select(F.col("doc_id").alias("_rejected_id")).distinct()
-    return docs.join(rejected, docs[id_col].eqNullSafe(F.col("_rejected_id")), "left_anti")
+    """``docs`` without those scored as low quality, by the model of ``score_quality``.
+
+    Each row is judged by its own text, whatever its id. All columns stay.
+    """
+    known = _known(labels)
+    taught = narrow(docs, id_col, text_col).filter(~held_out()).join(known, "doc_id", "left_semi")
+    model = fit(statistics_table(taught).join(known, "doc_id"))
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        stats = np.array([text_statistics((t or "").encode()) for t in texts]).reshape(-1, DIMENSIONS)
+        return pd.Series(model.score(stats) >= KEEP_SCORE)
+
+    return docs.filter(good(F.col(text_col)))

@@ -49,13 +49,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long. NULL texts count as empty."""
+    """``doc_id``, of any type, and ``bits``, the fingerprint as a signed long. NULL texts count as empty."""
 
     def run(ids, texts):
         bits = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
         yield {"doc_id": ids, "bits": bits.view(np.int64)}
 
-    return map_texts(docs, run, "doc_id long, bits long")
+    return map_texts(docs, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
 def _syndromes(values: np.ndarray) -> np.ndarray:
@@ -166,6 +166,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``bits`` and ``component_id``, the smallest ``doc_id`` of the group, for each row."""
+    found = materialize(fingerprints(docs, shingle_words))
+    prints = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    roots = materialize(connected_components(near_links(prints.select("bits"), max_bits)))
+    placed = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
+        "bits", "first_id", F.coalesce("root", "bits").alias("root")
+    )
+    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(placed.join(least, "root").select("bits", "component_id"), "bits")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -181,26 +194,28 @@ def near_duplicate_groups(
     and are linked like any other. Rows without an id take part; the component of
     a group in which no row has an id is NULL.
     """
-    docs = narrow(docs, id_col, text_col)
-    found = materialize(fingerprints(docs, shingle_words))
-    prints = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
-    roots = materialize(connected_components(near_links(prints.select("bits"), max_bits)))
-    placed = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
-    least = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = placed.join(least, "root").select("bits", "component_id")
-    return found.join(of_print, "bits").select(
+    return _grouped(narrow(docs, id_col, text_col), shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document, the smallest id, of each near-duplicate group.
+def keep_one_of_each_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, all columns kept.
 
-    All columns stay. Rows that share an id are one document and stay or go together.
+    The smallest id stays, a row without an id only where the group has no other. Of rows
+    that share an id, the smallest hash of the text decides; of rows equal in both, any one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+    key = {
+        "_no_id": F.col(id_col).isNull(),
+        "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(0)),
+        "_hash": F.coalesce(F.xxhash64(text_col), F.lit(0)),
+    }
+    rows = docs.select(F.struct(*(c.alias(n) for n, c in key.items())).alias("doc_id"), F.col(text_col).alias("text"))
+    kept = _grouped(rows, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id.*").distinct()
+    return docs.withColumns(key).join(kept, [*key], "left_semi").dropDuplicates([*key]).select(docs.columns)

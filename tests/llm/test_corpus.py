@@ -187,6 +187,21 @@ def test_top_k_holds_one_block_of_queries_at_a_time(spark, monkeypatch):
     assert steps == ["sent", "gone"] * 3
 
 
+def test_top_k_equals_brute_force(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    vectors = {i: (rng.integers(-3, 4, 12) / 2).tolist() for i in range(300)}  # coarse steps, so that ties abound
+    table = spark.createDataFrame([*vectors.items(), (300, []), (301, [1.0])], "vec_id long, embedding array<float>")
+    monkeypatch.setattr(topk, "CANDIDATES_OF_STEP", 7)
+    whole = np.array([vectors[i] for i in range(300)]) * 1024
+    want = []
+    for q in range(0, 300, 100):
+        score = (whole @ whole[q]).astype(int)
+        best = sorted((i for i in range(300) if i != q), key=lambda i: (-score[i], i))[:10]
+        want += [(q, rank, i, score[i]) for rank, i in enumerate(best, 1)]
+    assert sorted(map(tuple, topk.top_k(topk.every_hundredth(table), table).collect())) == want
+    assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
+
+
 def test_short_benchmark_items_match_anywhere(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "Word5 word6"), (2, "word6 word5"), (3, None), (4, "one")], "item_id long, text string")
     rows = {r.doc_id: r for r in decontaminate.contamination(odd_docs, items).collect()}
@@ -210,6 +225,50 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert scored.selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
 
 
+def test_filters_judge_each_row_alone(spark):
+    """Made-up rows without an id or with a shared one; only the row at fault goes."""
+    kind = "doc_id long, text string, _id string"
+    docs = spark.createDataFrame([(None, "alpha beta", "a"), (None, "clean text", "b"), (4, "alpha beta", "c"), (4, None, "d")], kind)
+    items = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
+    assert sorted(r._id for r in decontaminate.remove_contaminated(docs.withColumnRenamed("_id", "x"), items).toDF(*docs.columns).collect()) == ["b", "d"]
+
+    good = "The committee met on Tuesday, and its members agreed that the bridge should be repaired before winter. " * 4
+    junk = "$$$ !!! 000 ### " * 40
+    taught = [(i, f"{good} {i}" if i % 2 else f"{junk} {i}") for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    docs = spark.createDataFrame([*taught, (None, good), (None, junk), (1, junk)], "doc_id long, text string")
+    kept = sorted((r.doc_id or -1, r.text) for r in quality.keep_good(docs, labels).collect())
+    assert kept == sorted([(i, t) for i, t in taught if i % 2] + [(-1, good)])
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Made-up copies, with and without ids."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(None, a), (None, a), (None, b), (7, b), (5, b), (5, b), (5, c), (None, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n int")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (5, b), (5, c), (9, "")]
+    assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_licence_notices_in_common_forms(spark):
+    files = {
+        "a.c": "// SPDX-License-Identifier: MIT\nint x;",
+        "b.c": "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */\nint x;",
+        "c.js": "/*! tool.js v1.2 (c) 2020 Someone | Released under the MIT license | example.org/tool */\nrun()",
+        "d.txt": "A plain text about a driving licence and how to get one.",
+        "two/LICENSE-APACHE": "Licensed under the Apache License, Version 2.0",
+        "two/LICENSE-MIT": "Released under the MIT License",
+        "two/src/x.c": "int x;",
+        "e.c": None,
+    }
+    rows = {r.path: r for r in licenses.scan_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert [rows[p].license for p in ("a.c", "b.c", "c.js", "d.txt", "e.c")] == ["MIT", "(GPL-2.0-only OR MIT)", "MIT", None, None]
+    assert rows["two/src/x.c"].choices == ["Apache-2.0", "MIT"] and rows["two/src/x.c"].declared_in == "two"
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_licence_of_the_nearest_directory(spark):
     files = [("a/LICENSE", "All rights reserved."), ("a/b/x", ""), ("a/b/c/COPYING", "Released under the MIT License"),
              ("a/b/c/y", None), ("a/b/c/z", "Licensed under the Apache License, Version 2.0."), (None, "x"), ("q", "x")]
