@@ -336,17 +336,17 @@ def choose_classes(texts: DataFrame, classes: np.ndarray, table: np.ndarray) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for line in _lines(batches, end):
-            of, line = sent.value[line].astype(np.int64), line.astype(np.int64)
-            # What follows each word but the last, and what precedes each word but the first.
-            cells = np.r_[line[:-1] * width + of[1:], line[1:] * width + CLASSES + of[:-1]]
-            cells, n = np.unique(cells[cells < SLOTS * width], return_counts=True)
-            blocks = cells // (BLOCK * width)
-            runs = list(_runs(blocks))
-            cells, n = (cells % (BLOCK * width)).astype(np.uint32), n.astype(np.uint32)
-            yield to_batch({
-                "block": blocks[[a for a, _ in runs]], "cells": [cells[a:b].tobytes() for a, b in runs],
-                "counts": [n[a:b].tobytes() for a, b in runs],
-            }, schema)
+            of = sent.value[line]
+            # What follows each word but the last, then what precedes each word but the first. All fits in 32 bits.
+            for side, (words, beside) in enumerate(((line[:-1], of[1:]), (line[1:], of[:-1]))):
+                cells, n = np.unique((words * width + side * CLASSES + beside)[words < SLOTS], return_counts=True)
+                blocks = cells // (BLOCK * width)
+                runs = list(_runs(blocks))
+                cells, n = (cells % (BLOCK * width)).astype(np.uint32), n.astype(np.uint32)
+                yield to_batch({
+                    "block": blocks[[a for a, _ in runs]], "cells": [cells[a:b].tobytes() for a, b in runs],
+                    "counts": [n[a:b].tobytes() for a, b in runs],
+                }, schema)
 
     out = arrow_schema_of(texts, "block int, cells binary")
 
