@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from shoplens.context import scratch_path
 from shoplens.model import SHOP_SCHEMAS
 from shoplens.plans.close import reconcile_monthly_close
 from shoplens.plans.fulfillment import fulfillment_bottlenecks
-from shoplens.plans.recommendations import recommend
+from shoplens.plans.recommendations import ranked_rules, recommend, rules_in_reach
 from shoplens.plans.reviews import ReviewTable
 from shoplens.sources.store import read_stored
 from shoplens.sources.tables import Tables
@@ -35,6 +36,25 @@ def test_recommendations_skip_what_was_bought(spark):
     ]
 
 
+def test_recommendations_join_only_the_rules_that_can_matter(spark):
+    rng = random.Random(5)
+    rows = [(a, b, Decimal(rng.randint(1, 9)), Decimal(rng.randint(11, 13)) / 10) for a in range(40) for b in range(40) if a != b]
+    rules = spark.createDataFrame(rows, "source_id long, product_id long, confidence_pct decimal(12,2), lift_score decimal(14,4)")
+    owned = {c: set(rng.sample(range(40), c % 9 + 1)) for c in range(30)}
+    bought = spark.createDataFrame([(c, p) for c, ps in owned.items() for p in ps], "customer_id long, product_id long")
+    want = []
+    for customer, products in owned.items():
+        best = {}
+        for source, product, confidence, lift in sorted(rows, key=lambda r: (-r[2], -r[3], r[1], r[0])):
+            if source in products and product not in products:
+                best.setdefault(product, (customer, len(best) + 1, product, source, confidence, lift))
+        want += list(best.values())[:3]
+    assert sorted(tuple(r) for r in recommend(bought, rules, 3).collect()) == sorted(want)
+    reached = rules_in_reach(bought, ranked_rules(rules), 3).groupBy("customer_id").count().collect()
+    # Each product has 39 rules; from one source only 3 and one for each other purchase are needed.
+    assert all(r["count"] <= len(owned[r.customer_id]) * (len(owned[r.customer_id]) + 2) for r in reached)
+
+
 def test_bottlenecks_take_the_exact_nth_duration(spark):
     start = dt.datetime(2026, 1, 5)
     orders = [order(i, 1, "2026-01-05", status="Processing" if i == 21 else "Delivered", country=None) for i in range(1, 22)]
