@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.quality import reconcile
 from shoplens.plans.checks import assign_surrogate_keys, constraint_violations, duplicate_keys, orphan_rows
-from shoplens.plans.loading import validate_and_load
+from shoplens.plans.loading import _with_reasons, validate_and_load
 from shoplens.sources.tables import load_tables
 
 
@@ -62,6 +62,13 @@ def test_validate_and_load_accounts_for_every_row(spark, sf0001):
     assert len(reasons) == summary["customers"]["rows_quarantined"] and all(r["reasons"] for r in reasons)
 
 
+def test_checked_rows_are_not_shuffled(spark, sf0001):
+    t, _ = _with_injected(spark, sf0001)
+    flagged = _with_reasons(t["order_items"], "order_items", {n: t[n] for n in ("order_headers", "products")}, lambda name: True)
+    assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert flagged.filter("array_contains(_reasons, 'orphan:order_id')").count() >= 1
+
+
 def test_surrogate_keys_are_consecutive(spark, sf0001):
     keys = assign_surrogate_keys(load_tables(spark, sf0001), start=10)
     ids = sorted(r[0] for r in keys.select("surrogate_id").collect())
