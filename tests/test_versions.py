@@ -7,7 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 from shoplens.context import scratch_path
-from shoplens.operators.versions import current_orders, merge_latest
+from shoplens.operators.versions import current_orders, lines_of_orders, merge_latest
 from shoplens.sources.order_log import OrderLog
 
 SCHEMA = (
@@ -52,3 +52,17 @@ def test_persistent_merge_is_idempotent(spark):
     got = log.current()
     assert got.count() == 3
     assert sorted(got.collect()) == sorted(current_orders(feed).collect())
+
+
+def test_lines_lose_exact_repeats_in_the_order_of_the_join(spark):
+    items = spark.createDataFrame(
+        [(1, 10, 5), (1, 10, 5), (1, 11, 5), (1, None, 6), (1, None, 6), (2, 10, 7), (3, 12, 8), (None, 13, 9)],
+        "order_id bigint, order_item_id bigint, product_id bigint",
+    )
+    orders = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "order_id bigint, customer string")
+    lines = lines_of_orders(items.repartition(3), orders, ["product_id"])
+    assert sorted(map(str, (tuple(r) for r in lines.collect()))) == sorted(map(str, [
+        (1, 10, 5, "a"), (1, 11, 5, "a"), (1, None, 6, "a"), (2, 10, 7, "b"),
+    ]))
+    # A hash table would hold every line of a task.
+    assert "HashAggregate" not in lines._jdf.queryExecution().executedPlan().toString()
