@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def nest_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def nest_lines(lines: DataFrame) -> DataFrame:
     """One row per order with at least one line: ``items`` is the array of
     (product_id, product_name, quantity, unit_price) structs sorted by product,
-    quantity and price. ``lines`` carries order_id and the struct fields."""
-    keyed = lines.select(
-        "order_id",
-        F.struct("product_id", "quantity", "unit_price", "product_name").alias("_line"),
-    )
-    grouped = keyed.groupBy("order_id").agg(F.array_sort(F.collect_list("_line")).alias("_lines"))
+    quantity and price. ``lines`` carries the order's columns and the struct fields."""
+    line = F.struct("product_id", "quantity", "unit_price", "product_name")
+    grouped = lines.groupBy("order_id", "customer_id", "order_date").agg(F.array_sort(F.collect_list(line)).alias("_lines"))
     items = F.transform(
         F.col("_lines"),
         lambda x: F.struct(
@@ -24,9 +21,7 @@ def nest_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
             x["unit_price"].alias("unit_price"),
         ),
     )
-    return orders.join(grouped, "order_id").select(
-        "order_id", "customer_id", "order_date", items.alias("items")
-    )
+    return grouped.select("order_id", "customer_id", "order_date", items.alias("items"))
 
 
 def unnest_lines(nested: DataFrame, min_quantity: int = 5) -> DataFrame:

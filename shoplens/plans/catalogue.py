@@ -53,10 +53,10 @@ def nest_order_items(t: Tables) -> DataFrame:
     """One row per current order with its distinct lines as an array of
     (product_id, product_name, quantity, unit_price)."""
     current = current_orders(t["order_headers"], ("order_id", "customer_id", "order_date"))
-    known = lines_of_orders(t["order_items"], current.select("order_id"),
+    known = lines_of_orders(t["order_items"], current.select("order_id", "customer_id", "order_date"),
                             ("product_id", "quantity", "unit_price"))
     named = known.join(dimension(t, "products", ("product_id", "product_name")), "product_id", "left")
-    return nest_lines(current, named)
+    return nest_lines(named)
 
 
 def unnest_large_quantity_lines(nested: DataFrame, min_quantity: int = 5) -> DataFrame:

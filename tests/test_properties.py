@@ -46,3 +46,8 @@ def test_unnest_inverts_nest(spark, sf0001):
         .select("order_id", "product_id", "quantity", "unit_price")
     )
     assert _rows(flat) == _rows(want)
+
+
+def test_nesting_reads_the_orders_once(spark, sf0001):
+    plan = catalogue.nest_order_items(load_tables(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("order_headers.parquet") == 1
