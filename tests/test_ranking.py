@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens.operators import ranking
 from shoplens.operators.ranking import global_row_number, global_tiles, ntile
 
 
@@ -31,6 +32,14 @@ def test_global_row_number_equals_plain_window(spark):
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
 
 
+def test_row_numbers_do_not_depend_on_the_size_of_a_range(spark, monkeypatch):
+    df = _frame(spark, 500)
+    keys = [("v", True), ("id", True)]
+    want = sorted(global_row_number(df.repartition(5), keys, "rn").select("id", "rn", "_n").collect())
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 20)
+    assert sorted(global_row_number(df.repartition(5), keys, "rn").select("id", "rn", "_n").collect()) == want
+
+
 def test_global_tiles_equal_sql_ntile(spark):
     df = _frame(spark, 777, seed=11)
     got = global_tiles(df, [("v", True), ("id", True)], 10, "tile")
